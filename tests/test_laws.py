@@ -44,8 +44,12 @@ def test_hot_groups_are_numbered_like_the_plain_window(spark, odd):
     rows = layers.valid_readings(read_detections(spark, odd))
     order = layers.ordinal_order()
     plain = number_rows(rows, ["acq_date", "latitude", "longitude"], order, hot_group_rows=None)
-    split = number_rows(rows, ["acq_date", "latitude", "longitude"], order, hot_group_rows=5, slices=7)
+    split = number_rows(rows, ["acq_date", "latitude", "longitude"], order, hot_group_rows=5, slices=7,
+                        sample_fraction=1.0)
     assert _rows(split.select(*plain.columns)) == _rows(plain)
+    sampled = number_rows(rows, ["acq_date", "latitude", "longitude"], order, hot_group_rows=40, slices=5,
+                          sample_fraction=0.25)
+    assert _rows(sampled.select(*plain.columns)) == _rows(plain)
 
 
 def test_daily_summary_laws(spark, odd):
