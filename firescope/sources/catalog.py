@@ -44,3 +44,14 @@ def insert_without_lineage(spark: SparkSession, name: str, df: DataFrame) -> Non
     col_list = ", ".join(cols)
     spark.sql(f"INSERT INTO {name} ({col_list}) SELECT {col_list} FROM {view}")
     spark.catalog.dropTempView(view)
+
+
+def publish_tables(spark: SparkSession, database: str, locations: dict[str, str]) -> None:
+    """Register written folders as tables `database.name`, replacing earlier definitions.
+
+    The data stays where it was written; only the catalog entries change.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, location in locations.items():
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{location}'")

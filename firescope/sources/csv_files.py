@@ -61,3 +61,40 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, strict:
             typed = cleaned.try_cast(f.dataType)
         cols.append(typed.alias(f.name))
     return text.select(*cols)
+
+
+def read_delivered_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Delivered detection CSV files as typed detections, bound by header name.
+
+    `source_file` is each row's file name and `received_at` the file's
+    modification time, both from Spark's file metadata, unless the files carry
+    those columns themselves.
+    """
+    from firescope.schema import DETECTION_COLUMNS, DETECTION_SCHEMA
+
+    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    present = set(raw.columns)
+    meta = raw.select("*", F.col("_metadata.file_name").alias("_file"),
+                      F.col("_metadata.file_modification_time").alias("_mtime"))
+    cols = []
+    for f in DETECTION_SCHEMA.fields:
+        if f.name in present:
+            c = F.col(f.name)
+            if isinstance(f.dataType, T.StringType):
+                typed = c
+            else:
+                cleaned = F.when(~F.lower(F.trim(c)).isin(MISSING_TOKENS), F.trim(c))
+                if isinstance(f.dataType, T.TimestampType):
+                    typed = F.try_to_timestamp(cleaned, F.lit(_CSV_OPTIONS["timestampFormat"]))
+                elif isinstance(f.dataType, T.IntegerType):
+                    typed = cleaned.cast(f.dataType) if strict else cleaned.try_cast("double").try_cast("int")
+                else:
+                    typed = cleaned.cast(f.dataType) if strict else cleaned.try_cast(f.dataType)
+        elif f.name == "source_file":
+            typed = F.col("_file")
+        elif f.name == "received_at":
+            typed = F.col("_mtime")
+        else:
+            typed = F.lit(None).cast(f.dataType)
+        cols.append(typed.alias(f.name))
+    return meta.select(*cols).select(*DETECTION_COLUMNS)

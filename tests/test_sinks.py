@@ -102,3 +102,27 @@ def test_bronze_table_defaults_fill_missing_lineage(spark, sf0001):
     catalog.replace_table_contents(layers.bronze(read_detections(spark, sf0001)), name)
     assert spark.table(name).count() == layers.bronze(read_detections(spark, sf0001)).count()
     assert spark.table(name).filter(F.col("validation_status") != "valid").count() == 0
+
+
+def test_delivered_csv_feeds_the_refresh(spark, sf0001):
+    from firescope.plans.refresh import RELATIONS, full_refresh
+    from firescope.sources.catalog import publish_tables
+    from firescope.sources.tables import read_zones
+
+    det = read_detections(spark, sf0001)
+    folder = os.path.join(_fresh(), "delivered")
+    # Deliveries as they would arrive: header CSV without lineage columns.
+    csv_files.write_csv(det.drop("source_file", "received_at").select("frp", *[
+        c for c in det.columns if c not in ("frp", "source_file", "received_at")]), folder)
+    delivered = csv_files.read_delivered_csv(spark, folder)
+    assert delivered.count() == det.count()
+    assert delivered.filter(F.col("source_file").isNull() | F.col("received_at").isNull()).count() == 0
+    a = layers.validated(delivered).groupBy("validation_status").count().collect()
+    b = layers.validated(det).groupBy("validation_status").count().collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    result = full_refresh(spark, delivered, read_zones(spark, sf0001), os.path.join(_fresh(), "refresh"))
+    publish_tables(spark, "fires_test", result.locations())
+    for name in RELATIONS:
+        assert spark.table(f"fires_test.{name}").count() == result.counts[name]
+    assert spark.table("fires_test.bronze").columns == spark.table("fires_test.rejected").columns
+    assert "validation_status" in spark.table("fires_test.bronze").columns
