@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firescope.config import DEFAULT_CONFIG, FireConfig
 from firescope.jobs.sql import SCORE, TYPED_SELECT, VALID_FLAG, VALID_ROWS, rnd, tagged_rows
+from firescope.operators.zones import with_province
 from firescope.plans import delivery, geography, layers, profiles
 from firescope.session import new_run_dir
 from firescope.sources.tables import read_detections, read_zones, replace_parquet
@@ -92,6 +93,13 @@ def response_reach(spark: SparkSession, tables_dir: str, cfg: FireConfig = DEFAU
     return geography.response_reach(_tagged(spark, tables_dir, cfg), cfg)
 
 
+def zone_coverage_gaps(spark: SparkSession, tables_dir: str, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Valid detections that no zone box holds, per fallback label and day."""
+    det = layers.valid_readings(read_detections(spark, tables_dir), cfg)
+    tagged = with_province(det, read_zones(spark, tables_dir), cfg, zone_id="zone_id")
+    return geography.coverage_gaps(tagged)
+
+
 # ---------------------------------------------------------------- profiles
 
 def satellite_daily_counts(spark: SparkSession, tables_dir: str, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -244,3 +252,9 @@ SELECT province, count(*)::BIGINT AS detections,
        {rnd('avg(brightness - bright_t31) FILTER (WHERE NOT isnan(bright_t31))', 2)} AS avg_contrast
 FROM tagged GROUP BY province"""
 
+
+ZONE_COVERAGE_GAPS_SQL = f"""
+WITH {tagged_rows(VALID_ROWS)}
+SELECT province AS fallback_label, acq_date, count(*)::BIGINT AS detections, {rnd('sum(frp)', 2)} AS total_frp,
+       min(latitude) AS south, max(latitude) AS north, min(longitude) AS west, max(longitude) AS east
+FROM tagged WHERE zone_id IS NULL GROUP BY 1, 2"""

@@ -165,3 +165,17 @@ def typed_detections(detections: DataFrame, cfg: FireConfig = DEFAULT_CONFIG) ->
         else F.col(c)
         for c in DETECTION_COLUMNS
     ])
+
+
+def rule_failures_by_file(detections: DataFrame, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per delivered file: rows, rejected rows and rows failing each validity rule.
+
+    One aggregation over the rows; it tells which deliveries bring which defects.
+    """
+    conds = validity_conditions(cfg.rules)
+    ok = is_valid(cfg.rules)
+    return detections.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~ok).alias("rejected_rows"),
+        *[F.count_if(~c).alias(f"failed_{name}") for name, c in conds.items()],
+    )

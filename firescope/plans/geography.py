@@ -112,3 +112,18 @@ def response_reach(tagged: DataFrame, cfg: FireConfig = DEFAULT_CONFIG) -> DataF
         .select("province", "detections", "within_reach",
                 round_half_up(F.col("within_reach") / F.col("detections"), 4).alias("share"))
     )
+
+
+def coverage_gaps(tagged_with_zone: DataFrame) -> DataFrame:
+    """Valid detections no zone box holds, per fallback label and date, with their extent.
+
+    These rows get a latitude-band label instead of a zone; their bounds show
+    where new zone boxes would be needed.
+    """
+    gaps = tagged_with_zone.filter(F.col("zone_id").isNull())
+    return gaps.groupBy("province", "acq_date").agg(
+        F.count(F.lit(1)).alias("detections"),
+        round_half_up(F.sum("frp"), 2).alias("total_frp"),
+        F.min("latitude").alias("south"), F.max("latitude").alias("north"),
+        F.min("longitude").alias("west"), F.max("longitude").alias("east"),
+    ).withColumnRenamed("province", "fallback_label")
