@@ -97,3 +97,19 @@ def test_repeated_run_gives_identical_tables(spark, sf0001):
     a = layers.enriched(layers.bronze(det), zones)
     b = layers.enriched(layers.bronze(det.repartition(5)), zones)
     assert _rows(a) == _rows(b)
+
+
+def test_second_refresh_writes_identical_tables(spark, sf0001, tmp_path):
+    from firescope.plans.refresh import RELATIONS, full_refresh
+
+    det, zones = read_detections(spark, sf0001), read_zones(spark, sf0001)
+    root = str(tmp_path / "refresh")
+    first = full_refresh(spark, det, zones, root)
+    snap = {name: _rows(spark.read.parquet(first.path(name))) for name in RELATIONS}
+    second = full_refresh(spark, det.repartition(3), zones, root)
+    assert first.counts == second.counts
+    assert first.counts["bronze"] + first.counts["rejected"] == first.counts["landing"] == det.count()
+    assert first.counts["silver"] == first.counts["enriched"] == first.counts["bronze"]
+    assert first.counts["cleaned"] == first.counts["geofenced"]
+    for name in RELATIONS:
+        assert _rows(spark.read.parquet(second.path(name))) == snap[name], name
