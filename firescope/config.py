@@ -126,8 +126,9 @@ class FireConfig:
     country: str = COUNTRY
     # Grid cell edge (degrees) for the zone lookup equi-join.
     zone_cell_degrees: float = 1.0
-    # Largest number of zone grid cells that may be broadcast to every task.
-    zone_cells_broadcast_limit: int = 500_000
+    # Largest zone grid cell table (rows, estimated bytes) broadcast to every task.
+    zone_cells_broadcast_limit: int = 200_000
+    zone_cells_broadcast_bytes: int = 64 * 1024 * 1024
     # Groups of more rows than this are numbered by the range-split path.
     hot_group_rows: int = 2_000_000
 

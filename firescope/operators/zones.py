@@ -12,8 +12,9 @@ Monotonicity of floor(x / cell) guarantees that a point inside a box lands in on
 of the box's cells, so no candidate is lost and edges stay inclusive.
 
 The cell table grows with the zones, not with the detections.  It is broadcast
-only after counting it against a limit; above the limit the join is a shuffle
-join on the cell key, where adaptive execution splits hot cells.  The detections
+only after its row count and estimated size are checked against limits; above
+them the join is a shuffle join on the cell key, where adaptive execution
+splits hot cells.  The detections
 side is never shuffled when the table is broadcast, so a hot pixel costs nothing.
 """
 
@@ -46,10 +47,21 @@ def zone_cells(zones: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
     )
 
 
+# Bytes per cell row and per candidate box in the broadcast cell table, a
+# generous estimate of the JVM row size (key, array header; box fields with
+# a name and a region of typical length).
+CELL_ROW_BYTES = 48
+BOX_ENTRY_BYTES = 160
+
+
 def _lookup_table(zones: DataFrame, cfg: FireConfig) -> DataFrame:
+    """The cell table, broadcast when its row count and estimated bytes are
+    both under their limits; otherwise left for a shuffle join."""
     cells = zone_cells(zones, cfg.zone_cell_degrees)
-    n = cells.count()
-    if n <= cfg.zone_cells_broadcast_limit:
+    stats = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("boxes")).alias("m")).first()
+    n, m = int(stats["n"] or 0), int(stats["m"] or 0)
+    estimated = n * CELL_ROW_BYTES + m * BOX_ENTRY_BYTES
+    if n <= cfg.zone_cells_broadcast_limit and estimated <= cfg.zone_cells_broadcast_bytes:
         return F.broadcast(cells)
     return cells
 
