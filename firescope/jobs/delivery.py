@@ -122,7 +122,7 @@ def thermal_contrast_by_zone(spark: SparkSession, tables_dir: str, cfg: FireConf
     return profiles.thermal_contrast(_tagged(spark, tables_dir, cfg))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _LAG = "(CAST(timezone('UTC', received_at) AS DATE) - acq_date)"
 

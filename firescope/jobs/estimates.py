@@ -41,7 +41,7 @@ def province_frp_forecast(spark: SparkSession, tables_dir: str, horizon: int = 7
     return estimates.frp_forecast(_tagged(spark, tables_dir, cfg), horizon)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 BRIGHTNESS_FRP_FIT_SQL = f"""
 SELECT count(*)::BIGINT AS n, regr_slope(ln(frp), brightness) AS slope,

@@ -107,7 +107,7 @@ def province_footprint_area(spark: SparkSession, tables_dir: str, cfg: FireConfi
     return reports.footprint_area(_tagged_valid(spark, tables_dir, cfg))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _CUT_VALID = f"""
     SELECT latitude, longitude, brightness, scan, track, acq_date,

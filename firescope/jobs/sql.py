@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that the tests run
+"""Shared fragments of the expected-result SQL (DuckDB dialect) that the tests run
 over the same Parquet tables, registered as views named detections, zones and
 feed_text.  Each job module composes its own complete statements from these.
 """

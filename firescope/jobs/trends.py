@@ -55,7 +55,7 @@ def top_detections_per_province(spark: SparkSession, tables_dir: str, k: int = 3
     return trends.top_detections(_tagged(spark, tables_dir, cfg), k)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _DAYS = f"""
 WITH {tagged_rows(VALID_ROWS)},
