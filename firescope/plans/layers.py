@@ -16,7 +16,7 @@ from firescope.functions.geo import in_box
 from firescope.functions.rules import intensity_level, is_valid, quality_score, valid_filter
 from firescope.operators.ordinal import number_rows
 from firescope.operators.zones import with_province
-from firescope.schema import BRONZE_COLUMNS, DETECTION_COLUMNS, READING_COLUMNS
+from firescope.schema import BRONZE_COLUMNS, DETECTION_COLUMNS
 
 
 def landing(detections: DataFrame) -> DataFrame:
@@ -138,10 +138,3 @@ def valid_with_province(detections: DataFrame, zones: DataFrame, cfg: FireConfig
                         region: bool = False) -> DataFrame:
     """Valid rows tagged with province (and region), the input of most reports."""
     return with_province(valid_readings(detections, cfg), zones, cfg, region="region" if region else None)
-
-
-__all__ = [
-    "landing", "validated", "bronze", "rejected", "geofenced", "with_geofenced_append", "cleaned",
-    "retyped", "silver", "enriched", "valid_readings", "valid_with_province", "with_fire_id",
-    "ordinal_order", "READING_COLUMNS",
-]
