@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from firescope.config import FireConfig
@@ -39,17 +41,22 @@ def test_fire_id_runs_one_to_n(spark, odd):
     assert g.filter((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("d") != F.col("n"))).count() == 0
 
 
-def test_hot_groups_are_numbered_like_the_plain_window(spark, odd):
-    """The range-split path for hot groups gives the same numbering as one window."""
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_hot_groups_are_numbered_like_the_plain_window(spark, odd, adaptive):
+    """The range-split path for hot groups gives the same numbering as one window,
+    with or without adaptive execution (which may or may not reuse exchanges)."""
     rows = layers.valid_readings(read_detections(spark, odd))
     order = layers.ordinal_order()
-    plain = number_rows(rows, ["acq_date", "latitude", "longitude"], order, hot_group_rows=None)
-    split = number_rows(rows, ["acq_date", "latitude", "longitude"], order, hot_group_rows=5, slices=7,
-                        sample_fraction=1.0)
-    assert _rows(split.select(*plain.columns)) == _rows(plain)
-    sampled = number_rows(rows, ["acq_date", "latitude", "longitude"], order, hot_group_rows=40, slices=5,
-                          sample_fraction=0.25)
-    assert _rows(sampled.select(*plain.columns)) == _rows(plain)
+    groups = ["acq_date", "latitude", "longitude"]
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        plain = number_rows(rows, groups, order, hot_group_rows=None)
+        split = number_rows(rows, groups, order, hot_group_rows=5, slices=7, sample_fraction=1.0)
+        assert _rows(split.select(*plain.columns)) == _rows(plain)
+        sampled = number_rows(rows, groups, order, hot_group_rows=40, slices=5, sample_fraction=0.25)
+        assert _rows(sampled.select(*plain.columns)) == _rows(plain)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
 def test_daily_summary_laws(spark, odd):
