@@ -5,8 +5,10 @@ Spark has no range join, so the lookup is an equi-join on a grid cell:
 1. every zone box is spread over the grid cells it touches, and each cell keeps
    the boxes touching it as one array sorted by priority (one row per cell);
 2. every point computes its own cell and joins that table on the cell key;
-3. `array_min(filter(boxes, box holds point))` picks the lowest priority box that
-   really holds the point.  Struct ordering compares the priority first.
+3. the first box of the cell's priority-sorted array that really holds the
+   point wins: an unrolled `coalesce(when(holds(box_i), box_i), ...)` over the
+   array's slots when cells hold few boxes (it stays in generated code), else
+   `array_min(filter(boxes, holds))` (struct ordering compares priority first).
 
 Monotonicity of floor(x / cell) guarantees that a point inside a box lands in one
 of the box's cells, so no candidate is lost and edges stay inclusive.
@@ -54,16 +56,35 @@ CELL_ROW_BYTES = 48
 BOX_ENTRY_BYTES = 160
 
 
-def _lookup_table(zones: DataFrame, cfg: FireConfig) -> DataFrame:
+def _lookup_table(zones: DataFrame, cfg: FireConfig) -> tuple[DataFrame, int]:
     """The cell table, broadcast when its row count and estimated bytes are
-    both under their limits; otherwise left for a shuffle join."""
+    both under their limits (otherwise left for a shuffle join), and the
+    largest number of candidate boxes in one cell."""
     cells = zone_cells(zones, cfg.zone_cell_degrees)
-    stats = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("boxes")).alias("m")).first()
-    n, m = int(stats["n"] or 0), int(stats["m"] or 0)
+    stats = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("boxes")).alias("m"),
+                      F.max(F.size("boxes")).alias("k")).first()
+    n, m, k = int(stats["n"] or 0), int(stats["m"] or 0), int(stats["k"] or 0)
     estimated = n * CELL_ROW_BYTES + m * BOX_ENTRY_BYTES
     if n <= cfg.zone_cells_broadcast_limit and estimated <= cfg.zone_cells_broadcast_bytes:
-        return F.broadcast(cells)
-    return cells
+        return F.broadcast(cells), k
+    return cells, k
+
+
+# Cells with at most this many candidate boxes are matched by an unrolled
+# expression that stays inside whole-stage code generation; denser cells use
+# an array filter with a lambda, which Spark evaluates without generated code.
+UNROLL_LIMIT = 16
+
+
+def _first_holding_box(boxes: Column, lat: Column, lon: Column, k: int) -> Column:
+    """The lowest-priority box of `boxes` (sorted by priority) holding the point."""
+    def holds(b: Column) -> Column:
+        return (b["south"] <= lat) & (lat <= b["north"]) & (b["west"] <= lon) & (lon <= b["east"])
+
+    if k <= UNROLL_LIMIT:
+        slots = [F.try_element_at(boxes, F.lit(i + 1)) for i in range(max(k, 1))]
+        return F.coalesce(*[F.when(holds(b), b) for b in slots])
+    return F.array_min(F.filter(boxes, holds))
 
 
 def assign_zones(df: DataFrame, zones: DataFrame, cfg: FireConfig = DEFAULT_CONFIG,
@@ -72,7 +93,7 @@ def assign_zones(df: DataFrame, zones: DataFrame, cfg: FireConfig = DEFAULT_CONF
 
     All three are NULL when no box holds the point or a coordinate is NULL.
     """
-    cells = _lookup_table(zones, cfg)
+    cells, k = _lookup_table(zones, cfg)
     keyed = df.withColumns({
         f"{prefix}cell_lat": _cell(col(lat), cfg.zone_cell_degrees),
         f"{prefix}cell_lon": _cell(col(lon), cfg.zone_cell_degrees),
@@ -83,11 +104,7 @@ def assign_zones(df: DataFrame, zones: DataFrame, cfg: FireConfig = DEFAULT_CONF
         on=[f"{prefix}cell_lat", f"{prefix}cell_lon"],
         how="left",
     )
-    la, lo = col(lat), col(lon)
-    hit = F.array_min(F.filter(
-        F.col(f"{prefix}boxes"),
-        lambda b: (b["south"] <= la) & (la <= b["north"]) & (b["west"] <= lo) & (lo <= b["east"]),
-    ))
+    hit = _first_holding_box(F.col(f"{prefix}boxes"), col(lat), col(lon), k)
     return (
         joined.withColumn(f"{prefix}hit", hit)
         .withColumns({
