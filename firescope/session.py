@@ -35,7 +35,14 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, created locally if unset."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no SparkContext; the server's setting rules.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir on the Spark Connect server")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
