@@ -15,7 +15,8 @@ from firescope.functions.rules import acq_time_number
 from firescope.jobs.sql import INTENSITY, SCORE, VALID_ROWS, rnd, tagged_rows
 from firescope.operators.dedup import first_delivery
 from firescope.plans import layers, reports
-from firescope.sources.tables import read_detections, read_zones
+from firescope.session import new_run_dir
+from firescope.sources.tables import read_detections, read_zones, replace_parquet
 
 
 def _tagged_valid(spark: SparkSession, tables_dir: str, cfg: FireConfig, region: bool = False) -> DataFrame:
@@ -30,11 +31,20 @@ def _tagged_bronze(spark: SparkSession, tables_dir: str, cfg: FireConfig, run_ts
 
 # ---------------------------------------------------------------- daily summary
 
+def _written(spark: SparkSession, df: DataFrame, label: str, order: list) -> DataFrame:
+    """Write a report under a fresh run folder, replacing it; read it back in report order."""
+    path = f"{new_run_dir(spark, label)}/{label}"
+    replace_parquet(df, path)
+    return spark.read.parquet(path).orderBy(*order)
+
+
 def daily_fire_summary(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                        cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Daily summary per date, satellite, province and region over the enriched layer."""
+    """Daily summary per date, satellite, province and region over the enriched layer;
+    written as the daily table and read back."""
     b = layers.bronze(read_detections(spark, tables_dir), run_ts, cfg)
-    return reports.daily_summary(layers.enriched(b, read_zones(spark, tables_dir), cfg), cfg)
+    daily = reports.daily_summary(layers.enriched(b, read_zones(spark, tables_dir), cfg), cfg, order=False)
+    return _written(spark, daily, "daily", reports.daily_order())
 
 
 def daily_summary_time_ordered(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
@@ -65,8 +75,10 @@ def daily_distinct_locations(spark: SparkSession, tables_dir: str, run_ts: datet
 
 def regional_risk_plan(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                        cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Provinces ranked by weighted intensity, each with a proposed drone station."""
-    return reports.regional_risk(_tagged_bronze(spark, tables_dir, cfg, run_ts), cfg)
+    """Provinces ranked by weighted intensity, each with a proposed drone station;
+    written as the risk table and read back."""
+    risk = reports.regional_risk(_tagged_bronze(spark, tables_dir, cfg, run_ts), cfg, order=False)
+    return _written(spark, risk, "risk", reports.risk_order())
 
 
 def risk_from_geofenced(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,

@@ -21,6 +21,16 @@ from firescope.schema import DAILY_SUMMARY_COLUMNS, RISK_COLUMNS
 DAILY_KEYS = ["acq_date", "satellite", "province", "region"]
 
 
+def daily_order() -> list[Column]:
+    """Newest date first, then most detections; the group keys break ties."""
+    return [F.desc_nulls_first("acq_date"), F.desc("total_fires"), *[F.asc_nulls_last(k) for k in DAILY_KEYS[1:]]]
+
+
+def risk_order() -> list[Column]:
+    """Highest weighted intensity first, then largest area; the province breaks ties."""
+    return [F.desc_nulls_last("intensidad_ponderada"), F.desc("area_afectada_km2"), F.asc("province")]
+
+
 def _safe_avg(total: Column, n: Column) -> Column:
     return F.when(n > 0, total / n)
 
@@ -74,10 +84,7 @@ def daily_summary(enriched_rows: DataFrame, cfg: FireConfig = DEFAULT_CONFIG,
         round_half_up(_safe_avg(F.col("s_bright"), F.col("n_bright")), 2).alias("avg_brightness"),
         round_half_up(_safe_avg(F.col("s_t31"), F.col("n_t31")), 2).alias("avg_bright_t31"),
     ).select(*DAILY_SUMMARY_COLUMNS)
-    if not order:
-        return out
-    return out.orderBy(F.desc_nulls_first("acq_date"), F.desc("total_fires"),
-                       *[F.asc_nulls_last(k) for k in DAILY_KEYS[1:]])
+    return out.orderBy(*daily_order()) if order else out
 
 
 def risk_input(tagged: DataFrame, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -171,10 +178,7 @@ def regional_risk(rows: DataFrame, cfg: FireConfig = DEFAULT_CONFIG, min_detecti
         clon.cast("double").alias("centroid_longitude"),
         *_station_columns(clat, clon, rounded_sum, cfg),
     ).filter(F.col("total_incendios") > 0).select(*RISK_COLUMNS)
-    if not order:
-        return out
-    return out.orderBy(F.desc_nulls_last("intensidad_ponderada"), F.desc("area_afectada_km2"),
-                       F.asc("province"))
+    return out.orderBy(*risk_order()) if order else out
 
 
 def station_plan(rows: DataFrame, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:

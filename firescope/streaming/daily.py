@@ -62,6 +62,4 @@ def start_daily_summary(spark: SparkSession, inbox: str, zones: DataFrame, bronz
 
 def read_summary(spark: SparkSession, summary_root: str) -> DataFrame:
     """The current daily summary, ordered as the batch report is."""
-    return spark.read.parquet(summary_root).select(*DAILY_SUMMARY_COLUMNS).orderBy(
-        F.desc_nulls_first("acq_date"), F.desc("total_fires"),
-        *[F.asc_nulls_last(k) for k in reports.DAILY_KEYS[1:]])
+    return spark.read.parquet(summary_root).select(*DAILY_SUMMARY_COLUMNS).orderBy(*reports.daily_order())
