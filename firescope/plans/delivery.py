@@ -17,6 +17,7 @@ from firescope.functions.columns import nan_to_null, utc_date
 from firescope.functions.rules import is_valid, quality_score
 from firescope.operators.dedup import first_delivery
 from firescope.schema import DETECTION_COLUMNS, DOUBLE_COLUMNS, READING_COLUMNS
+from firescope.session import reused
 
 
 def _lag_days() -> F.Column:
@@ -74,12 +75,13 @@ def late_rows(detections: DataFrame, allowance_days: int = 3, cfg: FireConfig =
 
     The watermark at a file's arrival is the latest valid acq_date of files
     received strictly earlier, minus the allowance.  Rows are first reduced
-    to (file, date) counts; the running maximum is taken per arrival day, and
-    within a day per arrival time, so no window spans the whole table.
+    to (file, date) counts, computed once; the running maximum is taken per
+    arrival day, and within a day per arrival time, so no window spans the
+    whole table.
     """
     ok = is_valid(cfg.rules)
-    per_file_date = detections.groupBy("source_file", "received_at", "acq_date").agg(
-        F.count_if(ok).alias("n_valid"))
+    per_file_date = reused(detections.groupBy("source_file", "received_at", "acq_date").agg(
+        F.count_if(ok).alias("n_valid")))
     files = per_file_date.groupBy("source_file").agg(
         F.max("received_at").alias("received_at"),
         F.sum("n_valid").alias("valid_rows"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firescope.session import reused
+
 
 def approx_distinct_pixels(tagged: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows and estimated distinct (latitude, longitude) per province and day.
@@ -67,8 +69,8 @@ def daily_series(tagged: DataFrame) -> DataFrame:
     The calendar spans the first to the last acquisition date of all rows; it
     is bounded by the number of days, not by the number of detections.
     """
-    daily = tagged.groupBy("province", "acq_date").agg(F.sum("frp").alias("frp"))
-    span = tagged.agg(F.min("acq_date").alias("lo"), F.max("acq_date").alias("hi")).withColumn("_k", F.lit(1))
+    daily = reused(tagged.groupBy("province", "acq_date").agg(F.sum("frp").alias("frp")))
+    span = daily.agg(F.min("acq_date").alias("lo"), F.max("acq_date").alias("hi")).withColumn("_k", F.lit(1))
     provinces = daily.select("province").distinct().withColumn("_k", F.lit(1)).join(F.broadcast(span), "_k")
     grid = provinces.select("province", F.explode(F.sequence("lo", "hi")).alias("acq_date"))
     return grid.join(daily, ["province", "acq_date"], "left").select(
@@ -85,7 +87,7 @@ def frp_forecast(tagged: DataFrame, horizon: int = 7, history_days: int = 28, le
     zero.  The fit is a handful of aggregates per province over the daily
     series, which is bounded by the number of days.
     """
-    series = daily_series(tagged).withColumn("t", F.unix_date("acq_date"))
+    series = reused(daily_series(tagged).withColumn("t", F.unix_date("acq_date")))
     last = series.agg(F.max("t").alias("t_last")).withColumn("_k", F.lit(1))
     recent = series.withColumn("_k", F.lit(1)).join(F.broadcast(last), "_k") \
         .filter(F.col("t") > F.col("t_last") - history_days)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from firescope.config import DEFAULT_CONFIG, FireConfig
 from firescope.functions.columns import round_half_up, week_start
 from firescope.functions.rules import risk_priority
+from firescope.session import reused
 
 
 def _exact(c: str) -> Column:
@@ -54,12 +55,12 @@ def daily_anomalies(tagged: DataFrame, baseline_days: int = 14, k: int = 3) -> D
     Sums of counts and of squared counts over a range window give the mean and
     population deviation; the threshold test is done in integers, so it is exact.
     """
-    daily = province_days(tagged)
+    daily = reused(province_days(tagged))
     w = Window.partitionBy("province").orderBy("day").rangeBetween(-baseline_days, -1)
     n = F.col("detections")
     s = F.coalesce(F.sum(n).over(w), F.lit(0))
     q = F.coalesce(F.sum(n * n).over(w), F.lit(0))
-    first_day = tagged.agg(F.min(F.unix_date("acq_date")).alias("first_day")).withColumn("_k", F.lit(1))
+    first_day = daily.agg(F.min("day").alias("first_day")).withColumn("_k", F.lit(1))
     stats = daily.select("province", "acq_date", "day", "detections", s.alias("s"), q.alias("q")) \
         .withColumn("_k", F.lit(1)).join(F.broadcast(first_day), "_k")
     b = F.lit(baseline_days)
@@ -85,8 +86,8 @@ def weekly_rollup(tagged_with_region: DataFrame) -> DataFrame:
     The finest level is aggregated from the rows once; the coarser levels are
     aggregated from that small table instead of expanding every row.
     """
-    fine = tagged_with_region.groupBy(week_start("acq_date").alias("week_start"), "region", "province").agg(
-        F.count(F.lit(1)).alias("detections"), F.sum(_exact("frp")).alias("s"))
+    fine = reused(tagged_with_region.groupBy(week_start("acq_date").alias("week_start"), "region", "province").agg(
+        F.count(F.lit(1)).alias("detections"), F.sum(_exact("frp")).alias("s")))
     by_region = fine.groupBy("week_start", "region").agg(F.sum("detections").alias("detections"),
                                                           F.sum("s").alias("s"))
     by_week = fine.groupBy("week_start").agg(F.sum("detections").alias("detections"), F.sum("s").alias("s"))
@@ -118,7 +119,7 @@ def priority_timeline(tagged: DataFrame, cfg: FireConfig = DEFAULT_CONFIG) -> Da
 
 def season_window(tagged: DataFrame) -> DataFrame:
     """First and last dates, active days and longest run of consecutive active days."""
-    days = province_days(tagged).select("province", "acq_date", "day")
+    days = reused(province_days(tagged).select("province", "acq_date", "day"))
     islands = days.withColumn(
         "island", F.col("day") - F.row_number().over(Window.partitionBy("province").orderBy("day")))
     runs = islands.groupBy("province", "island").agg(F.count(F.lit(1)).alias("run"))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "firescope") -> SparkSession:
@@ -62,3 +62,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def reused(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once and cut its lineage.
+
+    For aggregates (per file, per province and day, ...) that several
+    branches of a plan read: without this each branch would repeat the
+    row-level pass that produced them.  The rows go to the session's shared
+    checkpoint folder, so the result survives a lost executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
