@@ -11,6 +11,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread input that arrives in fewer partitions than the session runs at once.
+
+    A big file written as one row group cannot be split by the reader, so every
+    write before the first shuffle would run as a single task.  Only then is
+    the input repartitioned round robin to the default parallelism; input that
+    already arrives in enough partitions, as multi-file data does, is returned
+    untouched and pays no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A delivered table stored as `<tables_dir>/<name>.parquet`."""
     return spark.read.parquet(table_path(tables_dir, name))
