@@ -100,6 +100,11 @@ def zone_coverage_gaps(spark: SparkSession, tables_dir: str, cfg: FireConfig = D
     return geography.coverage_gaps(tagged)
 
 
+def response_time_profile(spark: SparkSession, tables_dir: str, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Drone flight minutes from each province's station to its detections."""
+    return geography.response_times(_tagged(spark, tables_dir, cfg), cfg)
+
+
 # ---------------------------------------------------------------- profiles
 
 def satellite_daily_counts(spark: SparkSession, tables_dir: str, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -258,3 +263,18 @@ WITH {tagged_rows(VALID_ROWS)}
 SELECT province AS fallback_label, acq_date, count(*)::BIGINT AS detections, {rnd('sum(frp)', 2)} AS total_frp,
        min(latitude) AS south, max(latitude) AS north, min(longitude) AS west, max(longitude) AS east
 FROM tagged WHERE zone_id IS NULL GROUP BY 1, 2"""
+
+RESPONSE_TIME_PROFILE_SQL = f"""
+WITH {tagged_rows(VALID_ROWS)},
+s AS (SELECT province,
+             round(CAST(sum(latitude * frp) / nullif(sum(frp), 0) AS DECIMAL(38,10)), 6)::DOUBLE AS slat,
+             round(CAST(sum(longitude * frp) / nullif(sum(frp), 0) AS DECIMAL(38,10)), 6)::DOUBLE AS slon
+      FROM tagged GROUP BY province),
+d AS (SELECT t.province,
+             2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(s.slat - t.latitude) / 2), 2)
+                 + cos(radians(t.latitude)) * cos(radians(s.slat)) * pow(sin(radians(s.slon - t.longitude) / 2), 2))))
+                 / 60.0 * 60.0 AS m
+      FROM tagged t JOIN s USING (province))
+SELECT province, count(*)::BIGINT AS detections, {rnd('avg(m)', 2)} AS avg_flight_min, {rnd('max(m)', 2)} AS max_flight_min,
+       {rnd('count(*) FILTER (WHERE m <= 15) / count(*)', 4)} AS within_ideal_share
+FROM d GROUP BY province"""

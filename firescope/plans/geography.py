@@ -127,3 +127,29 @@ def coverage_gaps(tagged_with_zone: DataFrame) -> DataFrame:
         F.min("latitude").alias("south"), F.max("latitude").alias("north"),
         F.min("longitude").alias("west"), F.max("longitude").alias("east"),
     ).withColumnRenamed("province", "fallback_label")
+
+
+def response_times(tagged: DataFrame, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Flight time from each province's station to its detections at drone speed.
+
+    Per province: detections, mean and longest flight in minutes (2 decimals),
+    and the share of detections reached within the ideal response time
+    (4 decimals).  The station table is bounded by the province labels and
+    broadcast, as in `response_reach`.
+    """
+    stations = reports.weighted_centroids(tagged).select(
+        "province", F.col("centroid_latitude").alias("s_lat"), F.col("centroid_longitude").alias("s_lon"))
+    km = haversine_km(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon"))
+    minutes = km / F.lit(float(cfg.drone.speed_kmh)) * F.lit(60.0)
+    ideal = F.lit(float(cfg.drone.ideal_response_time_min))
+    return (
+        tagged.join(F.broadcast(stations), "province")
+        .withColumn("_min", minutes)
+        .groupBy("province").agg(
+            F.count(F.lit(1)).alias("detections"),
+            F.avg("_min").alias("_avg"), F.max("_min").alias("_max"),
+            F.count_if(F.col("_min") <= ideal).alias("_ok"))
+        .select("province", "detections",
+                round_half_up("_avg", 2).alias("avg_flight_min"), round_half_up("_max", 2).alias("max_flight_min"),
+                round_half_up(F.col("_ok") / F.col("detections"), 4).alias("within_ideal_share"))
+    )
