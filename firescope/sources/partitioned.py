@@ -41,3 +41,13 @@ def merge_date_partitions(spark: SparkSession, path: str, incoming: DataFrame, m
     else:
         merged = merge(None, incoming)
     write_date_partitions(merged.checkpoint(eager=True), path, date_col)
+
+
+def written_partition_paths(root: str, column: str, written: DataFrame) -> list[str]:
+    """Folders `root/column=value` of the partitions `written` just wrote.
+
+    Reading only these folders lists just the partitions a batch touched,
+    instead of every partition of the table.  The values are the few dates
+    of one batch, so they are brought to the driver to build the paths.
+    """
+    return [f"{root.rstrip('/')}/{column}={row[0]}" for row in written.select(column).distinct().collect()]

@@ -5,8 +5,8 @@ so they cannot be updated from a running aggregate.  Each micro-batch instead:
 
 1. appends its valid rows to a bronze store partitioned by acq_date (and by
    batch id, so a replayed batch replaces its own rows);
-2. re-summarises only the dates the batch touched, reading just those date
-   partitions, and replaces those dates in the summary table.
+2. re-summarises only the dates the batch touched, listing and reading just
+   those date folders, and replaces those dates in the summary table.
 
 Late rows land in the partition of their own acq_date and refresh that date.
 Work per batch grows with the dates it touches, not with the whole history.
@@ -26,7 +26,7 @@ from firescope.config import DEFAULT_CONFIG, DEFAULT_RUN_TS, FireConfig
 from firescope.functions.rules import valid_filter
 from firescope.plans import layers, reports
 from firescope.schema import DAILY_SUMMARY_COLUMNS, DETECTION_COLUMNS, DETECTION_SCHEMA
-from firescope.sources.partitioned import write_date_partitions
+from firescope.sources.partitioned import write_date_partitions, written_partition_paths
 from firescope.streaming.ingest import delivered_stream
 
 
@@ -40,9 +40,11 @@ def daily_batch_writer(spark: SparkSession, zones: DataFrame, bronze_root: str,
         valid = layers.landing(batch.filter(valid_filter(cfg.rules))).withColumn("batch_id", F.lit(batch_id).cast("long"))
         (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("acq_date", "batch_id").parquet(bronze_root))
-        dates = valid.select("acq_date").distinct()
-        stored = spark.read.schema(STORED_SCHEMA).parquet(bronze_root)
-        rows = stored.join(F.broadcast(dates), "acq_date", "left_semi").select(*DETECTION_COLUMNS)
+        paths = written_partition_paths(bronze_root, "acq_date", valid)
+        if not paths:
+            return
+        rows = spark.read.schema(STORED_SCHEMA).option("basePath", bronze_root).parquet(*paths) \
+            .select(*DETECTION_COLUMNS)
         summary = reports.daily_summary(layers.enriched(layers.bronze(rows, run_ts, cfg), zones, cfg), cfg,
                                         order=False)
         write_date_partitions(summary, summary_root)

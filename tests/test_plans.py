@@ -3,13 +3,20 @@ shuffle of detections for the zone lookup, map-side top-k."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from firescope.jobs import quality, reports, trends
 from firescope.plans import layers
 from firescope.sources.tables import read_detections
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as `explain()` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_no_python_udf_in_the_reports(spark, sf0001):
