@@ -111,9 +111,14 @@ def column_profile(detections: DataFrame, columns: list[str] = DETECTION_COLUMNS
     value.  The first grouping collapses repeats map-side, the second counts
     distinct values per column.
     """
+    def as_text(c: str) -> F.Column:
+        # Doubles: -0.0 equals 0.0, so both print as one value.
+        x = F.col(c)
+        return (F.when(x == 0, F.lit(0.0)).otherwise(x) if c in DOUBLE_COLUMNS else x).cast("string")
+
     pairs = F.array(*[
         F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"),
-                 F.col(c).cast("string").alias("value"),
+                 as_text(c).alias("value"),
                  (F.isnan(F.col(c)) if c in DOUBLE_COLUMNS else F.lit(False)).alias("is_nan"))
         for i, c in enumerate(columns)
     ])

@@ -125,3 +125,12 @@ def test_split_puts_every_row_on_exactly_one_side(spark, rows):
     assert sum(r.validation_status == "valid" for r in v) == want_valid
     assert layers.bronze(df).count() == want_valid
     assert all((r.data_quality_score == 0) == (r.validation_status == "rejected") for r in v)
+
+
+def test_column_profile_counts_signed_zero_once(spark):
+    from firescope.plans.audits import column_profile
+
+    # Made-up readings: two zeros of opposite sign, a NaN and a NULL.
+    df = spark.createDataFrame([(0.0,), (-0.0,), (math.nan,), (None,)], "frp double")
+    row = column_profile(df, ["frp"]).first()
+    assert (row.rows, row.nulls, row.nans, row.distinct_values) == (4, 1, 1, 2)
