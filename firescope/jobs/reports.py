@@ -58,9 +58,10 @@ def daily_summary_time_ordered(spark: SparkSession, tables_dir: str, run_ts: dat
 def daily_summary_deduplicated(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                                cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
     """Daily summary after collapsing repeated and re-sent detections."""
-    d = first_delivery(layers.valid_readings(read_detections(spark, tables_dir), cfg))
-    b = layers.bronze(d, run_ts, cfg)
-    return reports.daily_summary(layers.enriched(b, read_zones(spark, tables_dir), cfg), cfg)
+    valid = layers.valid_readings(read_detections(spark, tables_dir), cfg)
+    b = layers.bronze(first_delivery(valid), run_ts, cfg)
+    # Deduplication only shrinks groups: find hot groups on the rows before it.
+    return reports.daily_summary(layers.enriched(b, read_zones(spark, tables_dir), cfg, sizing=valid), cfg)
 
 
 def daily_distinct_locations(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,

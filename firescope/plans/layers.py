@@ -81,10 +81,11 @@ def ordinal_order(time_col: Column | None = None) -> list[Column]:
     return order
 
 
-def with_fire_id(df: DataFrame, cfg: FireConfig = DEFAULT_CONFIG, time_col: Column | None = None) -> DataFrame:
+def with_fire_id(df: DataFrame, cfg: FireConfig = DEFAULT_CONFIG, time_col: Column | None = None,
+                 sizing: DataFrame | None = None) -> DataFrame:
     """Ordinal of each detection among those of the same date and exact place."""
     return number_rows(df, ["acq_date", "latitude", "longitude"], ordinal_order(time_col),
-                       out_col="fire_id", hot_group_rows=cfg.hot_group_rows)
+                       out_col="fire_id", hot_group_rows=cfg.hot_group_rows, sizing=sizing)
 
 
 def cleaned(geofenced_rows: DataFrame, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -115,13 +116,14 @@ def silver(bronze_rows: DataFrame, zones: DataFrame, cfg: FireConfig = DEFAULT_C
 
 
 def enriched(bronze_rows: DataFrame, zones: DataFrame, cfg: FireConfig = DEFAULT_CONFIG,
-             time_col: Column | None = None) -> DataFrame:
+             time_col: Column | None = None, sizing: DataFrame | None = None) -> DataFrame:
     """Silver plus country, region, intensity level and fire_id.
 
     The ordinal is computed before the zone lookup: it does not depend on the
     province, and the lookup (a broadcast join) then runs once per row.
+    `sizing` optionally names cheaper upstream rows for finding hot groups.
     """
-    numbered = with_fire_id(retyped(bronze_rows, cfg), cfg, time_col)
+    numbered = with_fire_id(retyped(bronze_rows, cfg), cfg, time_col, sizing)
     tagged = with_province(numbered, zones, cfg, region="region")
     return tagged.withColumns({
         "country": F.lit(cfg.country),

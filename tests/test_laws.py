@@ -120,3 +120,14 @@ def test_second_refresh_writes_identical_tables(spark, sf0001, tmp_path):
     assert first.counts["cleaned"] == first.counts["geofenced"]
     for name in RELATIONS:
         assert _rows(spark.read.parquet(second.path(name))) == snap[name], name
+
+
+def test_hot_groups_found_on_sizing_rows_number_the_same(spark, odd):
+    from firescope.operators.dedup import first_delivery
+
+    valid = layers.valid_readings(read_detections(spark, odd))
+    deduped = first_delivery(valid)
+    groups, order = ["acq_date", "latitude", "longitude"], layers.ordinal_order()
+    plain = number_rows(deduped, groups, order, hot_group_rows=None)
+    sized = number_rows(deduped, groups, order, hot_group_rows=5, slices=4, sample_fraction=1.0, sizing=valid)
+    assert _rows(sized.select(*plain.columns)) == _rows(plain)
