@@ -4,7 +4,8 @@ Two detections are linked when their latitudes and their longitudes each differ
 by at most `reach` degrees and their dates by at most `days` days.  Events are
 the connected groups.  No pair of detections is ever enumerated:
 
-* rows collapse to points (latitude, longitude, date) with their counts;
+* rows collapse to points (latitude, longitude, date) with their counts,
+  computed once and checkpointed because three steps read them;
 * points fall in square grid cells whose side is the reach (plus a hair, so
   points exactly `reach` apart still count as linked); all points of one cell
   and date are within reach of each other, so a (cell, date) is one node;
@@ -16,8 +17,8 @@ the connected groups.  No pair of detections is ever enumerated:
   - a diagonal cell is linked when some point of one has a point of the other
     within reach in both coordinates.  That is an as-of lookup: sort the
     other cell's points by one coordinate, keep the running minimum of the
-    other coordinate, and read it at each query position.  One window per
-    node, bounded by the points of a single cell;
+    other coordinate, and read it at each query position.  One window,
+    partitioned by direction and target node, bounded by one cell's points;
 * components of the node graph come from `connected_components`.
 
 Every step works on nodes and bounded neighbourhoods, so a hot pixel counts as
@@ -26,13 +27,12 @@ one point per date and a dense cluster as one node per cell and date.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firescope.functions.columns import round_half_up
 from firescope.operators.components import connected_components
+from firescope.session import reused
 
 EPSILON = 1e-9
 
@@ -57,24 +57,27 @@ def _node(day: Column, cy: Column, cx: Column) -> Column:
 
 
 def _orthogonal_edges(nodes: DataFrame, reach: float, days: int) -> DataFrame:
-    """Edges to the same cell on later dates and to the cells east and north."""
-    agg = nodes.select("node", "day", "cy", "cx", "lat_min", "lat_max", "lon_min", "lon_max")
-    out = []
-    for dd in range(-days, days + 1):
-        for dy, dx in ((0, 0), (0, 1), (1, 0)):
-            if dy == 0 and dx == 0 and dd <= 0:
-                continue
-            other = agg.select(
-                F.col("node").alias("o_node"), (F.col("day") - dd).alias("day"), (F.col("cy") - dy).alias("cy"),
-                (F.col("cx") - dx).alias("cx"), F.col("lat_min").alias("o_lat_min"),
-                F.col("lon_min").alias("o_lon_min"))
-            pairs = agg.join(other, ["day", "cy", "cx"])
-            if dx == 1:
-                pairs = pairs.filter(F.col("o_lon_min") - F.col("lon_max") <= F.lit(reach + EPSILON))
-            elif dy == 1:
-                pairs = pairs.filter(F.col("o_lat_min") - F.col("lat_max") <= F.lit(reach + EPSILON))
-            out.append(pairs.select(F.col("node").alias("src"), F.col("o_node").alias("dst")))
-    return reduce(DataFrame.unionByName, out)
+    """Edges to the same cell on later dates and to the cells east and north.
+
+    Every node lists the keys of those neighbours (a fixed, small set) and one
+    equi-join on the key finds the nodes that exist there.
+    """
+    offsets = [(dd, dy, dx) for dd in range(-days, days + 1) for dy, dx in ((0, 0), (0, 1), (1, 0))
+               if not (dy == 0 and dx == 0 and dd <= 0)]
+    wanted = nodes.select(
+        F.col("node").alias("src"), "lat_max", "lon_max",
+        F.explode(F.array(*[F.struct(F.lit(dd).alias("dd"), F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+                            for dd, dy, dx in offsets])).alias("o"),
+        "day", "cy", "cx",
+    ).select("src", "lat_max", "lon_max", F.col("o.dy").alias("dy"), F.col("o.dx").alias("dx"),
+             (F.col("day") + F.col("o.dd")).alias("day"), (F.col("cy") + F.col("o.dy")).alias("cy"),
+             (F.col("cx") + F.col("o.dx")).alias("cx"))
+    present = nodes.select(F.col("node").alias("dst"), "day", "cy", "cx", "lat_min", "lon_min")
+    r = F.lit(reach + EPSILON)
+    linked = ((F.col("dy") == 0) & (F.col("dx") == 0)) \
+        | ((F.col("dx") == 1) & (F.col("lon_min") - F.col("lon_max") <= r)) \
+        | ((F.col("dy") == 1) & (F.col("lat_min") - F.col("lat_max") <= r))
+    return wanted.join(present, ["day", "cy", "cx"]).filter(linked).select("src", "dst")
 
 
 def _diagonal_edges(pts: DataFrame, reach: float, days: int) -> DataFrame:
@@ -83,33 +86,36 @@ def _diagonal_edges(pts: DataFrame, reach: float, days: int) -> DataFrame:
     For a target cell B north of the query cell A, and x the longitude (or its
     negation for north-west), a point a of A reaches B when some b of B has
     b.x <= a.x + reach and b.lat <= a.lat + reach: the running minimum of
-    b.lat over B's points ordered by x, read at a.x + reach.
+    b.lat over B's points ordered by x, read at a.x + reach.  Both directions
+    share one window, partitioned by (direction, target cell, date).
     """
     r = F.lit(reach + EPSILON)
-    out = []
-    for sign, dx in ((1.0, 1), (-1.0, -1)):
-        b = pts.select(
-            "node", F.col("day").alias("k_day"), F.col("cy").alias("k_cy"), F.col("cx").alias("k_cx"),
-            (F.lit(sign) * F.col("longitude")).alias("x"), F.col("latitude").alias("y"),
-            F.lit(0).alias("kind"), F.lit(None).cast("double").alias("yq"))
-        for dd in range(-days, days + 1):
-            q = pts.select(
-                "node", (F.col("day") + dd).alias("k_day"), (F.col("cy") + 1).alias("k_cy"),
-                (F.col("cx") + dx).alias("k_cx"), (F.lit(sign) * F.col("longitude") + r).alias("x"),
-                F.lit(None).cast("double").alias("y"), F.lit(1).alias("kind"), (F.col("latitude") + r).alias("yq"))
-            b = b.unionByName(q)
-        w = Window.partitionBy("k_day", "k_cy", "k_cx").orderBy("x", "kind") \
-            .rowsBetween(Window.unboundedPreceding, 0)
-        scanned = b.withColumn("run_min", F.min("y").over(w))
-        hits = scanned.filter((F.col("kind") == 1) & (F.col("run_min") <= F.col("yq")))
-        out.append(hits.select(F.col("node").alias("src"),
-                               _node(F.col("k_day"), F.col("k_cy"), F.col("k_cx")).alias("dst")))
-    return reduce(DataFrame.unionByName, out).distinct()
+    directions = F.explode(F.array(*[F.struct(F.lit(sign).alias("sign"), F.lit(dx).alias("dx"))
+                                     for sign, dx in ((1.0, 1), (-1.0, -1))])).alias("dir")
+    pts_dir = pts.select("node", "day", "cy", "cx", "latitude", "longitude", directions) \
+        .select("*", F.col("dir.sign").alias("sign"), F.col("dir.dx").alias("dx")).drop("dir")
+    b = pts_dir.select(
+        "node", "sign", F.col("day").alias("k_day"), F.col("cy").alias("k_cy"), F.col("cx").alias("k_cx"),
+        (F.col("sign") * F.col("longitude")).alias("x"), F.col("latitude").alias("y"),
+        F.lit(0).alias("kind"), F.lit(None).cast("double").alias("yq"))
+    q = pts_dir.select(
+        "node", "sign", F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("dd"),
+        "day", "cy", "cx", "dx", "latitude", "longitude",
+    ).select(
+        "node", "sign", (F.col("day") + F.col("dd")).alias("k_day"), (F.col("cy") + 1).alias("k_cy"),
+        (F.col("cx") + F.col("dx")).alias("k_cx"), (F.col("sign") * F.col("longitude") + r).alias("x"),
+        F.lit(None).cast("double").alias("y"), F.lit(1).alias("kind"), (F.col("latitude") + r).alias("yq"))
+    w = Window.partitionBy("sign", "k_day", "k_cy", "k_cx").orderBy("x", "kind") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    scanned = b.unionByName(q).withColumn("run_min", F.min("y").over(w))
+    hits = scanned.filter((F.col("kind") == 1) & (F.col("run_min") <= F.col("yq")))
+    return hits.select(F.col("node").alias("src"),
+                       _node(F.col("k_day"), F.col("k_cy"), F.col("k_cx")).alias("dst")).distinct()
 
 
 def event_labels(rows: DataFrame, reach: float = 0.02, days: int = 1) -> DataFrame:
     """Points of `rows` with the event label of their component."""
-    pts = _with_cells(points(rows), reach + EPSILON)
+    pts = reused(_with_cells(points(rows), reach + EPSILON))
     nodes = pts.groupBy("node", "day", "cy", "cx").agg(
         F.min("latitude").alias("lat_min"), F.max("latitude").alias("lat_max"),
         F.min("longitude").alias("lon_min"), F.max("longitude").alias("lon_max"))
