@@ -66,35 +66,39 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, strict:
 def read_delivered_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Delivered detection CSV files as typed detections, bound by header name.
 
-    `source_file` is each row's file name and `received_at` the file's
-    modification time, both from Spark's file metadata, unless the files carry
-    those columns themselves.
+    Numbers and dates follow the delivery parsing rules (trimmed; missing
+    tokens are NULL; decimals with a point, whole-number confidence, real
+    yyyy-mm-dd dates); a value of another form becomes NULL, so validation
+    quarantines its row, or fails the read when `strict`.  Text is kept as
+    delivered.  `source_file` is each row's file name and `received_at` the
+    file's modification time, from Spark's file metadata, unless the files
+    carry those columns themselves.
     """
+    from firescope.functions.parsing import parse_date, parse_decimal, parse_integer, unparseable
     from firescope.schema import DETECTION_COLUMNS, DETECTION_SCHEMA
 
     raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
     present = set(raw.columns)
     meta = raw.select("*", F.col("_metadata.file_name").alias("_file"),
                       F.col("_metadata.file_modification_time").alias("_mtime"))
-    cols = []
+    cols, checks = [], []
     for f in DETECTION_SCHEMA.fields:
-        if f.name in present:
-            c = F.col(f.name)
-            if isinstance(f.dataType, T.StringType):
-                typed = c
-            else:
-                cleaned = F.when(~F.lower(F.trim(c)).isin(MISSING_TOKENS), F.trim(c))
-                if isinstance(f.dataType, T.TimestampType):
-                    typed = F.try_to_timestamp(cleaned, F.lit(_CSV_OPTIONS["timestampFormat"]))
-                elif isinstance(f.dataType, T.IntegerType):
-                    typed = cleaned.cast(f.dataType) if strict else cleaned.try_cast("double").try_cast("int")
-                else:
-                    typed = cleaned.cast(f.dataType) if strict else cleaned.try_cast(f.dataType)
-        elif f.name == "source_file":
-            typed = F.col("_file")
-        elif f.name == "received_at":
-            typed = F.col("_mtime")
+        if f.name not in present:
+            typed = {"source_file": F.col("_file"), "received_at": F.col("_mtime")}.get(
+                f.name, F.lit(None).cast(f.dataType))
+        elif isinstance(f.dataType, T.StringType):
+            typed = F.col(f.name)
+        elif isinstance(f.dataType, T.TimestampType):
+            cleaned = F.when(~F.lower(F.trim(f.name)).isin(MISSING_TOKENS), F.trim(f.name))
+            typed = F.try_to_timestamp(cleaned, F.lit(_CSV_OPTIONS["timestampFormat"]))
         else:
-            typed = F.lit(None).cast(f.dataType)
+            parser = {T.IntegerType: parse_integer, T.DateType: parse_date}.get(type(f.dataType), parse_decimal)
+            typed = parser(f.name)
+            checks.append(unparseable(f.name, typed))
         cols.append(typed.alias(f.name))
-    return meta.select(*cols).select(*DETECTION_COLUMNS)
+    out = meta.select(*cols, *[c.alias(f"_bad{i}") for i, c in enumerate(checks)])
+    if strict and checks:
+        bad = out.filter(" OR ".join(f"_bad{i}" for i in range(len(checks)))).limit(1).count()
+        if bad:
+            raise ValueError(f"unparseable values in delivered CSV under {path}")
+    return out.select(*DETECTION_COLUMNS)

@@ -143,3 +143,24 @@ def test_archive_ingest_splits_lines_by_validity_and_parse(spark, sf0001):
     quarantine = back.filter(F.col("side") == "quarantine")
     assert quarantine.filter(F.col("source_file").isNull() | F.col("line_no").isNull()).count() == 0
     assert quarantine.filter((F.col("validation_status") == "valid") & F.col("parse_ok")).count() == 0
+
+
+def test_delivered_csv_parses_like_the_archive(spark):
+    import pytest
+
+    folder = os.path.join(_fresh(), "delivery")
+    os.makedirs(folder)
+    # Made-up delivery with a decimal comma, a fractional confidence, an
+    # impossible date and a missing-value token.
+    with open(os.path.join(folder, "fire_a.csv"), "w") as f:
+        f.write("latitude,longitude,acq_date,confidence,frp,satellite\n"
+                "-30.5,-60.25,2025-01-02,85.0,12.5, Aqua\n"
+                '"-30,5",-60.25,2025-02-30,85.5,NA,Terra\n')
+    rows = {r.satellite: r for r in csv_files.read_delivered_csv(spark, folder).collect()}
+    good, bad = rows[" Aqua"], rows["Terra"]
+    assert (good.latitude, good.longitude, good.acq_date, good.confidence, good.frp, good.source_file) == \
+        (-30.5, -60.25, date(2025, 1, 2), 85, 12.5, "fire_a.csv")
+    assert (bad.latitude, bad.longitude, bad.acq_date, bad.confidence, bad.frp) == (None, -60.25, None, None, None)
+    assert good.received_at is not None
+    with pytest.raises(ValueError):
+        csv_files.read_delivered_csv(spark, folder, strict=True)
