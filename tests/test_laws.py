@@ -131,3 +131,15 @@ def test_hot_groups_found_on_sizing_rows_number_the_same(spark, odd):
     plain = number_rows(deduped, groups, order, hot_group_rows=None)
     sized = number_rows(deduped, groups, order, hot_group_rows=5, slices=4, sample_fraction=1.0, sizing=valid)
     assert _rows(sized.select(*plain.columns)) == _rows(plain)
+
+
+def test_refresh_views_answer_sql(spark, sf0001, tmp_path):
+    from firescope.plans.refresh import full_refresh, register_views
+
+    result = full_refresh(spark, read_detections(spark, sf0001), read_zones(spark, sf0001), str(tmp_path / "r"))
+    names = register_views(spark, result, prefix="fires_")
+    assert "fires_daily" in names
+    total = spark.sql("SELECT sum(total_fires) AS n FROM fires_daily").first().n
+    assert total == result.counts["enriched"]
+    risk = spark.sql("SELECT count(*) AS n FROM fires_risk WHERE risk_priority IN ('Alta', 'Media', 'Baja')")
+    assert risk.first().n == result.counts["risk"]
