@@ -136,7 +136,10 @@ def with_province(df: DataFrame, zones: DataFrame, cfg: FireConfig = DEFAULT_CON
     p = "_z_"
     tagged = assign_zones(df, zones, cfg, lat, lon, prefix=p)
     matched = F.col(f"{p}zone_id").isNotNull()
-    cols = {"province": F.when(matched, F.col(f"{p}zone")).otherwise(fallback_label(lat, cfg))}
+    # Zone names are never NULL and the fallback always gives a label, so the
+    # province is written as a non-nullable expression: Catalyst then drops
+    # `province IS NOT NULL` filters instead of re-evaluating the match.
+    cols = {"province": F.coalesce(F.when(matched, F.col(f"{p}zone")), fallback_label(lat, cfg))}
     if region:
         cols[region] = F.when(matched, F.coalesce(F.col(f"{p}region"), F.lit(cfg.fallback.default_region))) \
             .otherwise(F.lit(cfg.fallback.default_region))

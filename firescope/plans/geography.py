@@ -118,15 +118,24 @@ def coverage_gaps(tagged_with_zone: DataFrame) -> DataFrame:
     """Valid detections no zone box holds, per fallback label and date, with their extent.
 
     These rows get a latitude-band label instead of a zone; their bounds show
-    where new zone boxes would be needed.
+    where new zone boxes would be needed.  The gap test sits inside the
+    aggregates rather than in a filter, so the zone match is evaluated once
+    per row (a filter on it would be pushed below the match and repeat it).
     """
-    gaps = tagged_with_zone.filter(F.col("zone_id").isNull())
-    return gaps.groupBy("province", "acq_date").agg(
-        F.count(F.lit(1)).alias("detections"),
-        round_half_up(F.sum("frp"), 2).alias("total_frp"),
-        F.min("latitude").alias("south"), F.max("latitude").alias("north"),
-        F.min("longitude").alias("west"), F.max("longitude").alias("east"),
-    ).withColumnRenamed("province", "fallback_label")
+    gap = F.col("zone_id").isNull()
+
+    def on_gap(c: str) -> F.Column:
+        return F.when(gap, F.col(c))
+
+    return (
+        tagged_with_zone.groupBy(F.col("province").alias("fallback_label"), "acq_date").agg(
+            F.count_if(gap).alias("detections"),
+            round_half_up(F.sum(on_gap("frp")), 2).alias("total_frp"),
+            F.min(on_gap("latitude")).alias("south"), F.max(on_gap("latitude")).alias("north"),
+            F.min(on_gap("longitude")).alias("west"), F.max(on_gap("longitude")).alias("east"),
+        )
+        .filter(F.col("detections") > 0)
+    )
 
 
 def response_times(tagged: DataFrame, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
