@@ -49,3 +49,14 @@ def test_top_k_limits_before_the_shuffle(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in p
+
+
+def test_zone_match_is_never_repeated_in_a_filter(spark, sf0001):
+    from firescope.jobs import delivery
+    from firescope.plans import reports as report_plans
+    from firescope.plans.layers import bronze, silver
+    from firescope.sources.tables import read_zones
+
+    risk = report_plans.regional_risk(silver(bronze(read_detections(spark, sf0001)), read_zones(spark, sf0001)))
+    for df in (risk, delivery.zone_coverage_gaps(spark, sf0001), reports.province_metrics(spark, sf0001)):
+        assert not [line for line in _plan(df).splitlines() if "Filter" in line and "element_at" in line]
