@@ -8,8 +8,10 @@ they are, so a backfill or a late delivery rewrites only its own dates.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from firescope.session import checkpoint_root
 
@@ -29,14 +31,13 @@ def merge_date_partitions(spark: SparkSession, path: str, incoming: DataFrame, m
                           table_exists: bool = True) -> None:
     """Merge `incoming` into a date-partitioned table with `merge(existing, incoming)`.
 
-    Only the dates present in `incoming` are read and rewritten.  The merged
+    Only the dates present in `incoming` are listed, read and rewritten.  The merged
     rows are checkpointed into the session's shared checkpoint folder before
     the overwrite, which cuts their lineage to the partitions being replaced.
     """
     checkpoint_root(spark)
     if table_exists:
-        dates = incoming.select(date_col).distinct()
-        existing = spark.read.parquet(path).join(F.broadcast(dates), date_col, "left_semi")
+        existing = read_touched_partitions(spark, path, date_col, incoming, incoming.schema)
         merged = merge(existing.select(*incoming.columns), incoming)
     else:
         merged = merge(None, incoming)
@@ -51,3 +52,23 @@ def written_partition_paths(root: str, column: str, written: DataFrame) -> list[
     of one batch, so they are brought to the driver to build the paths.
     """
     return [f"{root.rstrip('/')}/{column}={row[0]}" for row in written.select(column).distinct().collect()]
+
+
+def read_touched_partitions(spark: SparkSession, root: str, column: str, touched: DataFrame,
+                            schema: T.StructType) -> DataFrame:
+    """Rows of the `column=value` folders under `root` for the values in `touched`.
+
+    Only those folders are listed (one brace glob), not the whole table; values
+    without a folder contribute nothing, and when none exists the result is
+    empty.  The values are the few dates of one batch, brought to the driver
+    to build the glob.
+    """
+    values = [str(r[0]) for r in touched.select(column).distinct().collect() if r[0] is not None]
+    empty = spark.createDataFrame([], schema)
+    if not values:
+        return empty
+    pattern = f"{root.rstrip('/')}/{column}={{{','.join(values)}}}"
+    try:
+        return spark.read.schema(schema).option("basePath", root).parquet(pattern)
+    except AnalysisException:
+        return empty

@@ -4,7 +4,7 @@ An alert is keyed by (acq_date, latitude, longitude, acq_time, satellite).  A
 micro-batch reduces its candidates to one row per key (earliest arrival, and
 the greatest power of that arrival), drops keys already alerted by earlier
 batches, and stores the new alerts partitioned by acq_date and batch id.  The
-check against earlier alerts reads only the dates the batch touches, and a
+check against earlier alerts lists and reads only the dates the batch touches, and a
 replayed batch replaces its own alerts, so no alert is raised twice or lost.
 """
 
@@ -23,6 +23,7 @@ from firescope.functions.geo import in_box
 from firescope.functions.rules import valid_filter
 from firescope.operators.zones import with_province
 from firescope.plans import layers
+from firescope.sources.partitioned import read_touched_partitions
 from firescope.streaming.ingest import delivered_stream
 
 ALERT_KEY = ["acq_date", "latitude", "longitude", "acq_time", "satellite"]
@@ -53,10 +54,8 @@ def alert_batch_writer(spark: SparkSession, zones: DataFrame, alerts_root: str,
                        cfg: FireConfig = DEFAULT_CONFIG) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = first_sightings(candidates(batch, cfg))
-        dates = seen.select("acq_date").distinct()
-        earlier = spark.read.schema(ALERT_SCHEMA).parquet(alerts_root) \
+        earlier = read_touched_partitions(spark, alerts_root, "acq_date", seen, ALERT_SCHEMA) \
             .filter(F.col("batch_id") < batch_id) \
-            .join(F.broadcast(dates), "acq_date", "left_semi") \
             .select(*[F.col(k).alias(f"_e_{k}") for k in ALERT_KEY])
         cond = reduce(lambda a, b: a & b, [seen[k].eqNullSafe(earlier[f"_e_{k}"]) for k in ALERT_KEY])
         new = seen.join(earlier, cond, "left_anti")
