@@ -70,9 +70,9 @@ def daily_series(tagged: DataFrame) -> DataFrame:
     is bounded by the number of days, not by the number of detections.
     """
     daily = reused(tagged.groupBy("province", "acq_date").agg(F.sum("frp").alias("frp")))
-    span = daily.agg(F.min("acq_date").alias("lo"), F.max("acq_date").alias("hi")).withColumn("_k", F.lit(1))
-    provinces = daily.select("province").distinct().withColumn("_k", F.lit(1)).join(F.broadcast(span), "_k")
-    grid = provinces.select("province", F.explode(F.sequence("lo", "hi")).alias("acq_date"))
+    lo, hi = daily.agg(F.min("acq_date"), F.max("acq_date")).first()
+    grid = daily.select("province").distinct().select(
+        "province", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("acq_date"))
     return grid.join(daily, ["province", "acq_date"], "left").select(
         "province", "acq_date", F.coalesce("frp", F.lit(0.0)).alias("frp"))
 
@@ -88,9 +88,8 @@ def frp_forecast(tagged: DataFrame, horizon: int = 7, history_days: int = 28, le
     series, which is bounded by the number of days.
     """
     series = reused(daily_series(tagged).withColumn("t", F.unix_date("acq_date")))
-    last = series.agg(F.max("t").alias("t_last")).withColumn("_k", F.lit(1))
-    recent = series.withColumn("_k", F.lit(1)).join(F.broadcast(last), "_k") \
-        .filter(F.col("t") > F.col("t_last") - history_days)
+    t_last = series.agg(F.max("t")).first()[0]
+    recent = series.withColumn("t_last", F.lit(t_last)).filter(F.col("t") > F.col("t_last") - history_days)
     in_level = F.col("t") > F.col("t_last") - level_days
     fit = recent.groupBy("province", "t_last").agg(
         F.coalesce(F.regr_slope("frp", "t"), F.lit(0.0)).alias("slope"),

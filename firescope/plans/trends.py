@@ -54,15 +54,16 @@ def daily_anomalies(tagged: DataFrame, baseline_days: int = 14, k: int = 3) -> D
 
     Sums of counts and of squared counts over a range window give the mean and
     population deviation; the threshold test is done in integers, so it is exact.
+    The season's first day is one number read from the small daily table.
     """
     daily = reused(province_days(tagged))
     w = Window.partitionBy("province").orderBy("day").rangeBetween(-baseline_days, -1)
     n = F.col("detections")
     s = F.coalesce(F.sum(n).over(w), F.lit(0))
     q = F.coalesce(F.sum(n * n).over(w), F.lit(0))
-    first_day = daily.agg(F.min("day").alias("first_day")).withColumn("_k", F.lit(1))
+    first_day = daily.agg(F.min("day")).first()[0]
     stats = daily.select("province", "acq_date", "day", "detections", s.alias("s"), q.alias("q")) \
-        .withColumn("_k", F.lit(1)).join(F.broadcast(first_day), "_k")
+        .withColumn("first_day", F.lit(first_day))
     b = F.lit(baseline_days)
     excess = b * F.col("detections") - F.col("s")
     spread = b * F.col("q") - F.col("s") * F.col("s")
