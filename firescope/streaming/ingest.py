@@ -25,11 +25,12 @@ INGESTED_COLUMNS = DETECTION_COLUMNS + ["validation_status", "data_quality_score
 
 
 def delivered_stream(spark: SparkSession, inbox: str, max_files_per_batch: int = 50) -> DataFrame:
-    """Detections of the files arriving in `inbox`, oldest files first."""
+    """Detections of the files arriving in `inbox` (at any folder depth), oldest first."""
     return (
         spark.readStream.schema(DETECTION_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_batch)
         .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
         .parquet(inbox)
         .select(*DETECTION_COLUMNS)
     )
