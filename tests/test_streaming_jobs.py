@@ -69,3 +69,27 @@ def test_hourly_windows_take_late_rows(spark, tmp_path):
            for r in hourly.read_hourly_counts(spark, out).collect()}
     assert sum(v[0] for v in got.values()) == 4
     assert sorted(v for v in got.values()) == [(1, 60.0), (1, 80.0), (2, 50.0)]
+
+
+def test_alert_once_per_detection_even_when_resent(spark, tmp_path):
+    from firescope.sources.tables import read_zones
+    from firescope.streaming import alerts
+
+    inbox, out, ckpt = str(tmp_path / "inbox"), str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    os.makedirs(inbox)
+    d = date(2025, 1, 9)
+    hot = _row(d, "0412", 70.0, 90, "a1", T0)
+    _deliver(spark, inbox, "a1", [hot, _row(d, "0412", 55.0, 90, "a1", T0)], 1)
+    # The same detection re-sent later, plus one outside the national box.
+    resent = _row(d, "0412", 70.0, 90, "a2_resend", T0 + timedelta(days=1))
+    outside = _row(d, "0500", 90.0, 90, "a2_resend", T0 + timedelta(days=1), lat=-10.0)
+    zones = read_zones(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    alerts.start_alerts(spark, inbox, zones, out, ckpt, max_files_per_batch=1).awaitTermination()
+    _deliver(spark, inbox, "a2", [resent, outside], 2)
+    alerts.start_alerts(spark, inbox, zones, out, ckpt, max_files_per_batch=1).awaitTermination()
+    rows = alerts.read_alerts(spark, out).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.acq_time, r.frp) == ("0412", 70.0)
+    # The test session runs in UTC, so collected timestamps are UTC wall times.
+    assert r.alerted_at.replace(tzinfo=None) == T0.replace(tzinfo=None)
