@@ -93,3 +93,27 @@ def test_alert_once_per_detection_even_when_resent(spark, tmp_path):
     assert (r.acq_time, r.frp) == ("0412", 70.0)
     # The test session runs in UTC, so collected timestamps are UTC wall times.
     assert r.alerted_at.replace(tzinfo=None) == T0.replace(tzinfo=None)
+
+
+def test_streaming_daily_summary_equals_the_batch_summary(spark, tmp_path):
+    from collections import Counter
+
+    from firescope.plans import layers, reports
+    from firescope.sources.tables import read_zones
+    from firescope.streaming import daily
+
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    _files(spark, inbox)
+    zones = read_zones(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    bronze_root, summary_root, ckpt = str(tmp_path / "b"), str(tmp_path / "s"), str(tmp_path / "c")
+    daily.start_daily_summary(spark, inbox, zones, bronze_root, summary_root, ckpt, max_files_per_batch=1) \
+        .awaitTermination()
+    late = [_row(date(2025, 1, 9), "0300", 40.0, 85, "f4_late", T0 + timedelta(days=3))]
+    _deliver(spark, inbox, "f4", late, 4)
+    daily.start_daily_summary(spark, inbox, zones, bronze_root, summary_root, ckpt, max_files_per_batch=1) \
+        .awaitTermination()
+    every = spark.read.option("recursiveFileLookup", "true").parquet(inbox)
+    batch = reports.daily_summary(layers.enriched(layers.bronze(every), zones), order=False)
+    assert Counter(map(tuple, daily.read_summary(spark, summary_root).collect())) == \
+        Counter(map(tuple, batch.collect()))
