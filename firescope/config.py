@@ -137,3 +137,29 @@ DEFAULT_CONFIG = FireConfig()
 
 # Pinned run time used when a caller does not pass one: runs are reproducible.
 DEFAULT_RUN_TS = datetime(2025, 3, 20, 0, 0, 0, tzinfo=timezone.utc)
+
+
+def config_from_dict(values: dict) -> FireConfig:
+    """A FireConfig from plain data (e.g. parsed JSON), defaults for what is left out.
+
+    Nested sections use the field names of the dataclasses above, for example
+    {"rules": {"min_confidence": 40}, "national_box": {"south": -56, ...}}.
+    Unknown keys are an error, so a typo cannot silently keep a default.
+    """
+    import dataclasses
+
+    def build(cls, data):
+        names = {f.name: f for f in dataclasses.fields(cls)}
+        unknown = set(data) - set(names)
+        if unknown:
+            raise ValueError(f"unknown {cls.__name__} settings: {sorted(unknown)}")
+        kwargs = {}
+        for key, value in data.items():
+            default = getattr(cls(), key) if cls is not Box else None
+            if dataclasses.is_dataclass(default) and isinstance(value, dict):
+                kwargs[key] = build(type(default), {**dataclasses.asdict(default), **value})
+            else:
+                kwargs[key] = value
+        return cls(**kwargs)
+
+    return build(FireConfig, values)
