@@ -1,0 +1 @@
+"""Column builders: rules, rounding, dates, text widths, parsing and geometry."""

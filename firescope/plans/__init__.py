@@ -1,0 +1 @@
+"""The jobs' logic as DataFrame -> DataFrame functions, and the full refresh."""
