@@ -96,21 +96,24 @@ def train_model(trusted: DataFrame, order: int = ORDER) -> DataFrame:
     return trusted.sparkSession.read.parquet(f"{path}/model")
 
 
-def collected_model(model: DataFrame, order: int = ORDER, most: int = MAX_GRAMS) -> dict[str, dict[int, tuple[np.ndarray, np.ndarray]]]:
+def collected_model(model: DataFrame, highest: int = ORDER, most: int = MAX_GRAMS) -> dict[str, dict[int, tuple[np.ndarray, np.ndarray]]]:
     """Sorted n-grams and values by language and level; above `most` rows, n-grams of the highest order go, rarest first."""
     if (rows := model.count()) > most:
-        sizes = model.filter(F.col("level") == order).groupBy("n").count().orderBy("n").limit(10_000).collect()
+        sizes = model.filter(F.col("level") == highest).groupBy("n").count().orderBy("n").limit(10_000).collect()
         for size in sizes:
-            model, rows = model.filter((F.col("level") < order) | (F.col("n") > size["n"])), rows - size["count"]
+            model, rows = model.filter((F.col("level") < highest) | (F.col("n") > size["n"])), rows - size["count"]
             if rows <= most:
                 break
         else:
             raise ValueError(f"the model has {rows} n-grams below its highest order; the limit is {most}")
-    table = model.select("lang", "level", "gram", F.col("value").cast("float")).toPandas()
+    table = model.select("lang", "level", "gram", F.col("value").cast("float").alias("value")).toArrow()
+    langs = table["lang"].combine_chunks().dictionary_encode()
+    lang, level, gram, value = langs.indices.to_numpy(), *(table[c].to_numpy() for c in ("level", "gram", "value"))
+    order = np.lexsort((gram, level, lang))
+    lang, level, gram, value = lang[order], level[order], gram[order], value[order]
     found: dict[str, dict[int, tuple[np.ndarray, np.ndarray]]] = {}
-    for (lang, level), part in table.groupby(["lang", "level"]):
-        part = part.sort_values("gram")
-        found.setdefault(lang, {})[level] = part["gram"].to_numpy(), part["value"].to_numpy()
+    for a, b in runs(lang.astype(np.int64) * 64 + level):
+        found.setdefault(langs.dictionary[int(lang[a])].as_py(), {})[int(level[a])] = gram[a:b], value[a:b]
     return found
 
 
