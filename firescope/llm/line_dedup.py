@@ -22,12 +22,14 @@ from firescope.llm.similar_sets import KEY, each_piece, least_overlap, pieces, s
 from firescope.llm.text_arrays import group_starts, shingles, slices, word_bounds, word_hashes
 
 
-def later_matches(sizes: list[int], sets: list[list[int]], percent: int) -> list[int]:
+def later_matches(sizes: list[int], sets: list[list[int]], percent: int, keys: list | None = None) -> list[int]:
     """Positions of sets that are at least `percent` similar to an earlier one.
 
     Tokens stand in one common order, rarest first.  `sizes` are the full set
-    sizes; `sets` may leave out tokens that no other set has.
+    sizes; `sets` may leave out tokens that no other set has.  Sets with equal
+    `keys` are not compared.
     """
+    keys = keys or list(range(len(sets)))
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
     whole, later = [frozenset(s) for s in sets], []
     for this, tokens in enumerate(sets):
@@ -36,7 +38,7 @@ def later_matches(sizes: list[int], sets: list[list[int]], percent: int) -> list
         for place, token in enumerate(prefix):
             for other, there in () if matched else index[token]:
                 m = sizes[other]
-                if other in tried or 100 * min(n, m) < percent * max(n, m):
+                if other in tried or keys[other] == keys[this] or 100 * min(n, m) < percent * max(n, m):
                     continue
                 tried.add(other)  # the first token they share, so none before it counts
                 need = -(-percent * (n + m) // (100 + percent))
@@ -70,7 +72,8 @@ def _read(width: int):
 def _match_pieces(percent: int):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in each_piece(batches):
-            later = later_matches(piece["n"], [np.frombuffer(t, "<u8").tolist() for t in piece["tokens"]], percent)
+            sets, keys = [np.frombuffer(t, "<u8").tolist() for t in piece["tokens"]], list(zip(piece["doc_id"], piece["line"], strict=True))
+            later = later_matches(piece["n"], sets, percent, keys)
             if later:
                 yield pa.RecordBatch.from_arrays([pa.array([piece["doc_id"][i] for i in later], pa.int64()),
                                                   pa.array([piece["line"][i] for i in later], pa.int32())], ["doc_id", "line"])
