@@ -1,20 +1,21 @@
 """Connected components of a graph held as an edge DataFrame.
 
-Hash-min with pointer jumping and graph contraction.  Each round:
-
-1. every node with an edge points at the smallest of itself and its
-   neighbours (one aggregation over the edges, combined map-side);
-2. pointers are followed to their ends by pointer jumping (each jump halves
-   the remaining path length);
-3. every original node's label follows its pointer, and each edge is
-   replaced by the edge between the two labels, dropping self-loops and
-   repeats.
-
-Every node with an edge merges with a neighbour each round, so the active
-graph at least halves and the loop ends after a logarithmic number of rounds,
-when no edge is left.  There is no round limit that could cut a component
-short.  Round results are checkpointed into the session's shared checkpoint
-folder, so lineage stays short and a lost executor recomputes one step only.
+Alternates two steps until the edges are stars around the smallest node of
+each component:
+
+* large star: every node hands its larger neighbours to the smallest node it
+  knows (itself included);
+* small star: every node hands its smaller neighbours, and itself, to the
+  smallest of them.
+
+Both keep components intact and only ever replace a neighbour by a smaller
+node, so the loop ends; there is no round limit that could cut a component
+short.  In practice a handful of rounds is enough, also for long chains,
+whose paths shrink by a factor each time.  A round is one aggregation and one
+join for each step.  The aggregates are combined map-side, and their result
+has one row for each node, so of a node with very many neighbours only the
+edge side of the join is large, which adaptive execution splits.  Each round
+is checkpointed once into the session's shared folder.
 """
 
 from __future__ import annotations
@@ -25,16 +26,16 @@ from pyspark.sql import functions as F
 from firescope.session import checkpoint_root
 
 
-def _jump_to_roots(parent: DataFrame) -> DataFrame:
-    """Follow (node, parent) pointers until every node points at a root."""
-    while True:
-        p2 = parent.alias("a").join(parent.alias("b"), F.col("a.parent") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.coalesce(F.col("b.parent"), F.col("a.parent")).alias("parent"),
-            (F.coalesce(F.col("b.parent"), F.col("a.parent")) != F.col("a.parent")).alias("_moved"))
-        p2 = p2.checkpoint(eager=True)
-        if p2.filter("_moved").isEmpty():
-            return p2.drop("_moved")
-        parent = p2.drop("_moved")
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("dst", "src"))
+    least = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    return both.filter(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = edges.join(least, "src").filter(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.union(least.select("src", "low")).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node") -> DataFrame:
@@ -42,25 +43,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "no
 
     `nodes` has one column `node_col`; `edges` has columns `src` and `dst` of
     the same type (either direction is enough).  Node values only need to be
-    orderable (a struct works).  Returns (node_col, label).
+    orderable and hashable (a struct works).  Returns (node_col, label).
     """
     checkpoint_root(nodes.sparkSession)
-    labels = nodes.select(F.col(node_col).alias("node"), F.col(node_col).alias("label")).distinct() \
-        .checkpoint(eager=True)
-    active = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    while not active.isEmpty():
-        both = active.unionByName(active.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        parent = both.groupBy("src").agg(F.min("dst").alias("m")).select(
-            F.col("src").alias("node"), F.least(F.col("src"), F.col("m")).alias("parent"))
-        roots = _jump_to_roots(parent.checkpoint(eager=True))
-        labels = labels.join(roots.withColumnRenamed("node", "label"), "label", "left").select(
-            "node", F.coalesce(F.col("parent"), F.col("label")).alias("label")).checkpoint(eager=True)
-        r = roots.select(F.col("node").alias("k"), F.col("parent").alias("v"))
-        active = (
-            active.join(r.withColumnRenamed("k", "src").withColumnRenamed("v", "s2"), "src", "left")
-            .join(r.withColumnRenamed("k", "dst").withColumnRenamed("v", "d2"), "dst", "left")
-            .select(F.coalesce("s2", "src").alias("src"), F.coalesce("d2", "dst").alias("dst"))
-            .filter(F.col("src") != F.col("dst")).distinct()
-            .checkpoint(eager=True)
-        )
-    return labels.withColumnRenamed("node", node_col)
+    stars = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")) \
+        .filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    seen = None
+    while True:
+        mark = stars.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if mark == seen or not mark[0]:
+            break
+        seen, stars = mark, _small_star(_large_star(stars)).checkpoint(eager=True)
+    labels = stars.select(F.col("src").alias(node_col), F.col("dst").alias("label"))
+    return nodes.select(node_col).distinct().join(labels, node_col, "left").select(node_col, F.coalesce("label", node_col).alias("label"))
