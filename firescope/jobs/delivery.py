@@ -8,7 +8,7 @@ from firescope.config import DEFAULT_CONFIG, FireConfig
 from firescope.jobs.sql import SCORE, TYPED_SELECT, VALID_FLAG, VALID_ROWS, rnd, tagged_rows
 from firescope.operators.zones import with_province
 from firescope.plans import delivery, geography, layers, profiles
-from firescope.session import new_run_dir
+from firescope.session import table_dir
 from firescope.sources.tables import read_detections, read_zones, replace_parquet
 
 
@@ -39,7 +39,7 @@ def redelivered_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_bronze(spark: SparkSession, tables_dir: str, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bronze with repeats and resends collapsed to their first delivery; written and read back."""
-    path = f"{new_run_dir(spark, 'deduplicated')}/bronze_deduplicated"
+    path = table_dir(spark, "bronze_deduplicated")
     replace_parquet(delivery.deduplicated(_valid(spark, tables_dir, cfg), cfg), path)
     return spark.read.parquet(path)
 

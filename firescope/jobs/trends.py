@@ -119,7 +119,7 @@ FROM d GROUP BY province"""
 
 TOP_FIRE_DAYS_SQL = f"""
 WITH {tagged_rows(VALID_ROWS)},
-g AS (SELECT acq_date, province, sum(frp) AS s, count(*) AS detections FROM tagged GROUP BY 1, 2)
+g AS (SELECT acq_date, province, sum(frp::DECIMAL(28,10)) AS s, count(*) AS detections FROM tagged GROUP BY 1, 2)
 SELECT CAST(row_number() OVER (ORDER BY s DESC, acq_date, province) AS INTEGER) AS rank, acq_date, province,
        {rnd('s', 2)} AS total_frp, detections::BIGINT AS detections
 FROM g ORDER BY s DESC, acq_date, province LIMIT 10"""

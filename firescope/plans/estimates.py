@@ -37,12 +37,14 @@ def frp_quantiles(tagged: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def bernoulli_sample(tagged: DataFrame, fraction: float = 0.01, seed: int = 20250101) -> DataFrame:
-    """Each row kept independently with probability `fraction`.
+    """Each distinct row kept with probability `fraction`, decided by a hash of its values.
 
     Every province is sampled at the same rate, so each is represented in
-    proportion to its rows; the same seed over the same input gives the same rows.
+    proportion to its rows.  The same seed gives the same rows however the
+    input is split into files and tasks; exact copies of a row share its fate.
     """
-    return tagged.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *sorted(tagged.columns)), F.lit(1_000_000))
+    return tagged.filter(draw < round(fraction * 1_000_000))
 
 
 def log_frp_fit(valid_rows: DataFrame) -> DataFrame:

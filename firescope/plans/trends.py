@@ -58,14 +58,14 @@ def daily_anomalies(tagged: DataFrame, baseline_days: int = 14, k: int = 3) -> D
     """
     daily = reused(province_days(tagged))
     w = Window.partitionBy("province").orderBy("day").rangeBetween(-baseline_days, -1)
-    n = F.col("detections")
+    n = F.col("detections").cast("decimal(12,0)")  # squares of large counts pass 64 bits
     s = F.coalesce(F.sum(n).over(w), F.lit(0))
     q = F.coalesce(F.sum(n * n).over(w), F.lit(0))
     first_day = daily.agg(F.min("day")).first()[0]
     stats = daily.select("province", "acq_date", "day", "detections", s.alias("s"), q.alias("q")) \
         .withColumn("first_day", F.lit(first_day))
     b = F.lit(baseline_days)
-    excess = b * F.col("detections") - F.col("s")
+    excess = b * F.col("detections").cast("decimal(12,0)") - F.col("s")
     spread = b * F.col("q") - F.col("s") * F.col("s")
     flagged = stats.filter(
         (F.col("day") >= F.col("first_day") + baseline_days)
@@ -139,7 +139,7 @@ def top_fire_days(tagged: DataFrame, k: int = 10) -> DataFrame:
     the rank is numbered on the k survivors only.
     """
     groups = tagged.groupBy("acq_date", "province").agg(
-        F.sum("frp").alias("s"), F.count(F.lit(1)).alias("detections"))
+        F.sum(_exact("frp")).alias("s"), F.count(F.lit(1)).alias("detections"))
     order = [F.desc("s"), F.asc("acq_date"), F.asc("province")]
     top = groups.orderBy(*order).limit(k)
     return top.select(

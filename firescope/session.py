@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="firescope-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
@@ -64,6 +66,21 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The lasting folder of a table that each run replaces.
+
+    Tables lie under `spark.firescope.tables.dir`, or else in the folder
+    `tables` of `spark.checkpoint.dir`.  Only a local session without either
+    keeps them for itself.
+    """
+    try:
+        named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    except Exception:
+        named = None  # a Spark Connect session has no SparkContext
+    root = spark.conf.get("spark.firescope.tables.dir", None) or f"{(named or checkpoint_root(spark)).rstrip('/')}/tables"
+    return f"{root.rstrip('/')}/{name}"
+
+
 def reused(df: DataFrame) -> DataFrame:
     """Compute a small intermediate once and cut its lineage.
 

@@ -8,12 +8,20 @@ empty field; doubles are printed in their shortest round-trip form.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firescope.functions.parsing import MISSING_TOKENS
 
+#: Stands for a quoted empty text while reading, which Spark would turn into NULL.
+_EMPTY_TEXT = "\ue000"
+
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -33,9 +41,37 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Every listed column as text, bound by header name; absent columns are NULL."""
-    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**_CSV_OPTIONS, multiLine="true", emptyValue=_EMPTY_TEXT, lineSep="\n").csv(path)
     present = set(raw.columns)
-    return raw.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
+    return raw.select(*[F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
+
+
+def csv_records(files: DataFrame, columns: list[str]) -> DataFrame:
+    """The records of whole CSV files: (file_id, source_file, record_no, columns as text).
+
+    `files` has file_id, file_name and content.  Every file binds its fields by
+    its own header, so files may order, lack and add columns as they like; an
+    absent field is NULL.  Quoted fields may hold commas, line breaks and
+    doubled quotes.  Blank lines are no records.  The task holds one file at a
+    time, and records are numbered from 1.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(1 << 30)
+        for batch in batches:
+            for file_id, name, content in zip(*(batch.column(c).to_pylist() for c in ("file_id", "file_name", "content")), strict=True):
+                lines = [row for row in csv.reader(io.StringIO(content or "", newline="")) if row]
+                if len(lines) < 2:
+                    continue
+                place = {c.strip().lstrip("\ufeff"): i for i, c in enumerate(lines[0])}
+                found = [place.get(c, 1 << 30) for c in columns]
+                rows = [[row[i] if i < len(row) else None for i in found] for row in lines[1:]]
+                n = len(rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file_id] * n, pa.int64()), pa.array([name] * n, pa.string()), pa.array(range(1, n + 1), pa.int64()),
+                     *(pa.array(c, pa.string()) for c in zip(*rows, strict=True))], ["file_id", "source_file", "record_no", *columns])
+
+    shape = "file_id long, source_file string, record_no long, " + ", ".join(f"{c} string" for c in columns)
+    return files.select("file_id", "file_name", "content").mapInArrow(read, shape)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:

@@ -70,5 +70,7 @@ def read_touched_partitions(spark: SparkSession, root: str, column: str, touched
     pattern = f"{root.rstrip('/')}/{column}={{{','.join(values)}}}"
     try:
         return spark.read.schema(schema).option("basePath", root).parquet(pattern)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # taking any other failure for an empty table would lose its rows in the merge
         return empty

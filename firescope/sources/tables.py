@@ -45,8 +45,8 @@ def read_feed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table, replacing whatever the folder held before."""
-    writer = df.write.mode("overwrite")
+    """Write a table, replacing whatever the folder held before, also partitions that the new rows lack."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -3,7 +3,7 @@
 An alert is keyed by (acq_date, latitude, longitude, acq_time, satellite).  A
 micro-batch reduces its candidates to one row per key (earliest arrival, and
 the greatest power of that arrival), drops keys already alerted by earlier
-batches, and stores the new alerts partitioned by acq_date and batch id.  The
+batches unless the same arrival goes on with a greater power, and stores the new alerts partitioned by acq_date and batch id.  The
 check against earlier alerts lists and reads only the dates the batch touches, and a
 replayed batch replaces its own alerts, so no alert is raised twice or lost.
 """
@@ -56,8 +56,9 @@ def alert_batch_writer(spark: SparkSession, zones: DataFrame, alerts_root: str,
         seen = first_sightings(candidates(batch, cfg))
         earlier = read_touched_partitions(spark, alerts_root, "acq_date", seen, ALERT_SCHEMA) \
             .filter(F.col("batch_id") < batch_id) \
-            .select(*[F.col(k).alias(f"_e_{k}") for k in ALERT_KEY])
+            .select(*[F.col(k).alias(f"_e_{k}") for k in [*ALERT_KEY, "frp", "alerted_at"]])
         cond = reduce(lambda a, b: a & b, [seen[k].eqNullSafe(earlier[f"_e_{k}"]) for k in ALERT_KEY])
+        cond = cond & ((earlier["_e_alerted_at"] != seen["alerted_at"]) | (earlier["_e_frp"] >= seen["frp"]))
         new = seen.join(earlier, cond, "left_anti")
         tagged = with_province(new, zones, cfg).withColumn("batch_id", F.lit(batch_id).cast("long"))
         (tagged.select(*ALERT_COLUMNS, "batch_id").write.mode("overwrite")
@@ -79,5 +80,7 @@ def start_alerts(spark: SparkSession, inbox: str, zones: DataFrame, alerts_root:
 
 
 def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
-    """Every alert raised so far."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(alerts_root).select(*ALERT_COLUMNS)
+    """Every alert raised so far, once, with the greatest power of the arrival that raised it."""
+    stored = spark.read.schema(ALERT_SCHEMA).parquet(alerts_root)
+    latest = F.max_by(F.struct("province", "frp", "alerted_at"), "frp").alias("_a")
+    return stored.groupBy(*ALERT_KEY).agg(latest).select(*ALERT_KEY, "_a.province", "_a.frp", "_a.alerted_at")
