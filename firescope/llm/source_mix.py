@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firescope.session import reused
+
 GOLDEN = 0.6180339887498949
 WORDS = r"[^\x20\x09-\x0D]+"
 SLOTS = 1 << 20
@@ -79,7 +81,7 @@ def mix_sources(docs: DataFrame, seed: int = 11, weights: int = 3, most: int = 3
     """
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
                         F.xxhash64(F.lit(seed), "doc_id", "text").alias("mark"))
-    sized = sized.withColumn("cell", F.pmod("mark", F.lit(HASH_CELLS)))
+    sized = reused(sized.withColumn("cell", F.pmod("mark", F.lit(HASH_CELLS))))  # three steps read it; the texts are read once
     targets = source_targets(sized, weights, most)
     block = F.ceil(F.sum("source_size").over(Window.partitionBy()) / F.lit(slots))
     length = F.ceil(F.col("source_size") / F.greatest(F.lit(1), F.round(F.col("source_size") / block)))
