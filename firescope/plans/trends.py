@@ -73,7 +73,7 @@ def daily_anomalies(tagged: DataFrame, baseline_days: int = 14, k: int = 3) -> D
         & (excess > 0)
         & (excess * excess > F.lit(k * k) * spread)
     )
-    mean = F.col("s") / b
+    mean = F.col("s").cast("double") / b
     return flagged.select(
         "province", "acq_date", F.col("detections").cast("long"),
         mean.alias("baseline_mean"),

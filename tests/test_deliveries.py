@@ -70,3 +70,11 @@ def test_an_arrival_cut_into_two_batches_gives_its_greatest_power(spark, sf0001)
     for batch, (frp, at) in enumerate([(60.0, None), (90.0, None), (500.0, later)]):
         write(spark.createDataFrame([_detection(frp=frp, **({"received_at": at} if at else {}))], DETECTION_SCHEMA), batch)
     assert [r.frp for r in alerts.read_alerts(spark, root).collect()] == [90.0]
+
+
+def test_delivered_csv_job_reads_back_every_record(spark, sf0001):
+    from firescope.jobs.archive import delivered_csv_load
+
+    loaded = delivered_csv_load(spark, sf0001)
+    assert loaded.count() == loaded.select("file_id", "record_no").distinct().count() > 0
+    assert {r[0] for r in loaded.select("validation_status").distinct().collect()} == {"valid", "rejected"}
