@@ -1,16 +1,17 @@
 """N-gram Jaccard join: documents whose sets of word shingles overlap enough.
 
 T-occurrence search in the DivideSkip manner.  Inside a piece of connected
-candidates each document in turn is the query and the earlier ones are
-indexed by token.  To be similar, an earlier document has to stand in at
-least T of the query's inverted lists.  The L longest lists are set aside;
+candidates the documents are indexed by token.  To be similar to a query, a
+document has to stand in at least T of the query's inverted lists.  The L longest lists are set aside;
 the short ones are heap-merged, and a document found in T - L of them or more
 is looked up in the long ones by binary search until it reaches its overlap or
 cannot any more.
 
-Groups of near copies would give all their pairs.  A search therefore passes
-over documents that are already connected to the query, and only links that
-connect something new are returned: at most one for each document.
+Groups of near copies would give all their pairs.  So a document that an
+earlier query has found does not search the whole index again: it already
+belongs to that leader's group, and only followers of different groups are
+still compared.  Only links that connect something new are returned, at most
+one for each document.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import heapq
 import math
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -35,42 +36,72 @@ from firescope.operators.components import connected_components
 PROBE_WEIGHT = 0.0085
 
 
+def _search(tokens: list[int], size: int, sizes: list[int], lists: dict[int, list[int]], percent: int, known: Callable[[int], bool]) -> Iterator[int]:
+    """Places of indexed sets that are similar to a query, but for those that `known` tells.
+
+    `sizes` and `lists` go by place; places in a list ascend.
+    """
+    found = sorted((lists[t] for t in tokens if t in lists), key=len)
+    least = least_overlap(size, percent)
+    if len(found) < least:
+        return
+    n_long = min(least - 1, int(least / (PROBE_WEIGHT * math.log2(len(found[-1]) + 1) + 1)))
+    cut = len(found) - n_long
+    for other, times in groupby(heapq.merge(*found[:cut])):
+        overlap = sum(1 for _ in times)
+        if overlap < least - n_long or known(other):
+            continue
+        need = -(-percent * (size + sizes[other]) // (100 + percent))
+        for k in range(cut, len(found)):
+            if overlap >= need or overlap + len(found) - k < need:
+                break
+            at = bisect_left(found[k], other)
+            overlap += at < len(found[k]) and found[k][at] == other
+        if overlap >= need:
+            yield other
+
+
 def similar_links(sizes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets with Jaccard similarity of `percent` or more, one a set at most.
 
     `sizes` are the full set sizes; `sets` may leave out tokens that no other set has.
     """
-    lists: dict[int, list[int]] = defaultdict(list)
-    root, links = list(range(len(sets))), []
+    tokens, root, links = [s.tolist() for s in sets], list(range(len(sets))), []
 
     def find(x: int) -> int:
         while root[x] != x:
             root[x] = x = root[root[x]]
         return x
 
-    order = sorted(range(len(sets)), key=sizes.__getitem__)
-    for place, query in enumerate(order):
-        tokens = sets[query].tolist()
-        found = sorted((lists[t] for t in tokens if t in lists), key=len)
-        least = least_overlap(sizes[query], percent)  # partners so far are not larger
-        if len(found) >= least:
-            n_long = min(least - 1, int(least / (PROBE_WEIGHT * math.log2(len(found[-1]) + 1) + 1)))
-            cut = len(found) - n_long
-            for other, times in groupby(heapq.merge(*found[:cut])):
-                overlap = sum(1 for _ in times)
-                if overlap < least - n_long or find(order[other]) == find(query):
-                    continue
-                need = -(-percent * (sizes[query] + sizes[order[other]]) // (100 + percent))
-                for k in range(cut, len(found)):
-                    if overlap >= need or overlap + len(found) - k < need:
-                        break
-                    at = bisect_left(found[k], other)
-                    overlap += at < len(found[k]) and found[k][at] == other
-                if overlap >= need:
-                    links.append((order[other], query))
-                    root[find(order[other])] = find(query)
-        for t in tokens:
-            lists[t].append(place)
+    def link(a: int, b: int) -> None:
+        links.append((a, b))
+        root[find(a)] = find(b)
+
+    lists: dict[int, list[int]] = defaultdict(list)
+    for i, own in enumerate(tokens):
+        for t in own:
+            lists[t].append(i)
+    followers: set[int] = set()
+    for leader, own in enumerate(tokens):
+        if leader not in followers:
+            for other in _search(own, sizes[leader], sizes, lists, percent, lambda x, leader=leader: find(x) == find(leader)):
+                link(other, leader)
+                followers.add(other)
+
+    groups: dict[int, list[int]] = defaultdict(list)
+    for i in sorted(followers):
+        groups[find(i)].append(i)
+    placed: list[int] = []
+    lists = defaultdict(list)
+    for group in sorted(groups.values(), key=len) if len(groups) > 1 else ():
+        placed_sizes = [sizes[i] for i in placed]
+        for query in group:
+            for other in _search(tokens[query], sizes[query], placed_sizes, lists, percent, lambda x, query=query: find(placed[x]) == find(query)):
+                link(placed[other], query)
+        for i in group:
+            for t in tokens[i]:
+                lists[t].append(len(placed))
+            placed.append(i)
     return links
 
 

@@ -87,3 +87,27 @@ def test_links_span_groups_with_few_edges():
     sets = [np.array(common[:100 - i % 5] + [1000 + i]) for i in range(60)]
     links = similar_links([len(s) for s in sets], sets, 80)
     assert len(links) == 59
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_links_connect_what_brute_force_connects(seed):
+    """Made-up groups of sets around common bases, in random order."""
+    import numpy as np
+
+    chance = random.Random(seed)
+    percent, sets = chance.choice([50, 70, 85]), []
+    for _ in range(4):
+        base = [chance.randrange(60) for _ in range(chance.randint(1, 30))]
+        sets += [{chance.randrange(80) if chance.random() < 0.1 else t for t in base} for _ in range(chance.randint(1, 12))]
+    chance.shuffle(sets)
+
+    def groups(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+        return group
+
+    similar = {(a, b) for a in range(len(sets)) for b in range(a) if _similar(sets[a], sets[b], percent)}
+    links = similar_links([len(s) for s in sets], [np.array(sorted(s)) for s in sets], percent)
+    assert groups(links) == groups(similar) and {(max(x), min(x)) for x in links} <= similar
