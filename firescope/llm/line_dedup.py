@@ -11,29 +11,31 @@ later line goes.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firescope.llm.similar_sets import KEY, each_piece, least_overlap, pieces, shared_records
+from firescope.llm.similar_sets import KEY, each_piece, least_overlap, search_blocks, shared_records
 from firescope.llm.text_arrays import group_starts, shingles, slices, word_bounds, word_hashes
 
 
-def later_matches(sizes: list[int], sets: list[list[int]], percent: int, keys: list | None = None) -> list[int]:
+def later_matches(sizes: list[int], sets: list[list[int]], percent: int, keys: list | None = None,
+                  settled: Sequence[bool] | None = None) -> list[int]:
     """Positions of sets that are at least `percent` similar to an earlier one.
 
     Tokens stand in one common order, rarest first.  `sizes` are the full set
     sizes; `sets` may leave out tokens that no other set has.  Sets with equal
-    `keys` are not compared.
+    `keys` are not compared.  Those `settled` are known to have an earlier
+    match; later ones are compared with them, and they are not returned.
     """
-    keys = keys or list(range(len(sets)))
+    keys, settled = keys or list(range(len(sets))), settled or [False] * len(sets)
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
     whole, later = [frozenset(s) for s in sets], []
     for this, tokens in enumerate(sets):
-        n, tried, matched = sizes[this], set(), False
+        n, tried, matched = sizes[this], set(), settled[this]
         prefix = tokens[:len(tokens) - least_overlap(n, percent) + 1]
         for place, token in enumerate(prefix):
             for other, there in () if matched else index[token]:
@@ -46,7 +48,7 @@ def later_matches(sizes: list[int], sets: list[list[int]], percent: int, keys: l
                     matched = True
                     break
             index[token].append((this, place))
-        if matched:
+        if matched and not settled[this]:
             later.append(this)
     return later
 
@@ -73,10 +75,10 @@ def _match_pieces(percent: int):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in each_piece(batches):
             sets, keys = [np.frombuffer(t, "<u8").tolist() for t in piece["tokens"]], list(zip(piece["doc_id"], piece["line"], strict=True))
-            later = later_matches(piece["n"], sets, percent, keys)
+            later = later_matches(piece["n"], sets, percent, keys, piece["settled"])
             if later:
-                yield pa.RecordBatch.from_arrays([pa.array([piece["doc_id"][i] for i in later], pa.int64()),
-                                                  pa.array([piece["line"][i] for i in later], pa.int32())], ["doc_id", "line"])
+                kinds = {"record": pa.int64(), "doc_id": pa.int64(), "line": pa.int32()}
+                yield pa.RecordBatch.from_arrays([pa.array([piece[c][i] for i in later], kind) for c, kind in kinds.items()], list(kinds))
 
     return match
 
@@ -90,8 +92,8 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     words match only when all their words agree.
     """
     records = shared_records(docs.select(F.col("doc_id").cast("long"), "text"), _read(width), percent)
-    near = pieces(records).mapInArrow(_match_pieces(percent), "doc_id long, line int")
-    return records.filter("first_doc is not null").select("doc_id", "line").union(near).distinct()
+    near = search_blocks(records, _match_pieces(percent), "record long, doc_id long, line int", lambda found, _: found.select("record").distinct())
+    return records.filter("first_doc is not null").select("doc_id", "line").union(near.select("doc_id", "line")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -20,7 +20,7 @@ import heapq
 import math
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firescope.llm.similar_sets import KEY, each_piece, least_overlap, pieces, shared_records
+from firescope.llm.similar_sets import KEY, each_piece, least_overlap, search_blocks, shared_records
 from firescope.llm.text_arrays import shingles, slices, word_bounds, word_hashes
 from firescope.operators.components import connected_components
 
@@ -61,10 +61,11 @@ def _search(tokens: list[int], size: int, sizes: list[int], lists: dict[int, lis
             yield other
 
 
-def similar_links(sizes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def similar_links(sizes: list[int], sets: list[np.ndarray], percent: int, together: Sequence[int] = ()) -> list[tuple[int, int]]:
     """Links that connect all sets with Jaccard similarity of `percent` or more, one a set at most.
 
-    `sizes` are the full set sizes; `sets` may leave out tokens that no other set has.
+    `sizes` are the full set sizes; `sets` may leave out tokens that no other
+    set has.  The sets at the places `together` are connected already.
     """
     tokens, root, links = [s.tolist() for s in sets], list(range(len(sets))), []
 
@@ -81,7 +82,9 @@ def similar_links(sizes: list[int], sets: list[np.ndarray], percent: int) -> lis
     for i, own in enumerate(tokens):
         for t in own:
             lists[t].append(i)
-    followers: set[int] = set()
+    followers = set(together)
+    for i in together:
+        root[i] = together[0]
     for leader, own in enumerate(tokens):
         if leader not in followers:
             for other in _search(own, sizes[leader], sizes, lists, percent, lambda x, leader=leader: find(x) == find(leader)):
@@ -119,13 +122,21 @@ def _read(width: int):
 def _link_pieces(percent: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in each_piece(batches):
-            links = similar_links(piece["n"], [np.frombuffer(t, "<u8") for t in piece["tokens"]], percent)
+            together = [i for i, settled in enumerate(piece["settled"]) if settled]
+            links = similar_links(piece["n"], [np.frombuffer(t, "<u8") for t in piece["tokens"]], percent, together)
             if links:
                 yield pa.RecordBatch.from_pydict({"src": [piece["record"][a] for a, _ in links], "dst": [piece["record"][b] for _, b in links]})
 
     return link
 
 
+def _largest_groups(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The records of each block's largest group so far."""
+    groups = members.join(connected_components(members.select("record"), links, "record").withColumnRenamed("label", "group"), "record")
+    largest = groups.groupBy("label", "group").count().groupBy("label").agg(F.max(F.struct("count", "group")).alias("top"))
+    return groups.join(largest, "label").filter(F.col("group") == F.col("top.group")).select("record")
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by similar word shingles: (doc_id, n_shingles, component_id).
 
@@ -140,7 +151,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     read = docs.select(F.col("doc_id").cast("long"), "text")
     records = shared_records(read, _read(width), percent, every=True)
-    links = pieces(records).mapInArrow(_link_pieces(percent), "src long, dst long")
+    links = search_blocks(records, _link_pieces(percent), "src long, dst long", _largest_groups)
     nodes = records.filter("prefix is not null")
     groups = connected_components(nodes.select("record"), links, "record").join(nodes.select("record", "doc_id"), "record")
     smallest = groups.groupBy("label").agg(F.min("doc_id").alias("component"), F.count("*").alias("size")).filter("size > 1")

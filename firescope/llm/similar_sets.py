@@ -13,10 +13,10 @@ end there.  What follows finds the rest without ever listing pairs:
    multisets meet here too: later copies only note the first one.
 3. `_gather` puts each record's shared tokens in order of rarity and keeps
    them if they reach t * n.
-4. `blocks` links records that share one of their rarest tokens (the prefix
+4. `search_blocks` links records that share one of their rarest tokens (the prefix
    filter: any two similar records do), and connected records form a block.
-   A block above `BLOCK_TOKENS` tokens is cut into chunks and every pair of
-   chunks becomes a piece, so no task ever holds an unbounded group.
+   A block above `BLOCK_TOKENS` tokens is cut into chunks, so no task ever
+   holds an unbounded group.
 
 The caller compares the records inside each piece by its own method.
 """
@@ -29,14 +29,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firescope.llm.text_arrays import group_starts, mix, runs
 from firescope.operators.components import connected_components
-from firescope.session import new_run_dir
+from firescope.session import new_run_dir, reused
 
 BLOCK_TOKENS = 2_000_000
+LEADERS = 8
 SLICE_BITS, RECORD_BITS = 18, 25  # slices of one input partition, records of one slice
 KEY = np.dtype([("doc", "<i8"), ("line", "<i4")])
 PACKETS = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("tokens", pa.binary()),
@@ -200,25 +201,52 @@ def shared_records(docs: DataFrame, read: Reader, percent: int, every: bool = Fa
     return spark.read.schema(found.schema).parquet(path)
 
 
-def pieces(records: DataFrame) -> DataFrame:
-    """Records to compare with each other: (piece, record, doc_id, line, n, tokens), whole pieces in order.
+def _in_pieces(rows: DataFrame, first: Column, second: Column) -> DataFrame:
+    """Rows of one piece follow each other inside one partition, in the order of the corpus."""
+    piece = F.struct("label", F.least(first, second).alias("a"), F.greatest(first, second).alias("b")).alias("piece")
+    return (rows.select(piece, "record", "doc_id", "line", "n", "tokens", "settled")
+            .repartition("piece").sortWithinPartitions("piece", "doc_id", "line", "record"))
+
 
-    Rows of one piece follow each other inside one partition.
+def search_blocks(records: DataFrame, search: Callable, shape: str, settle: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """What `search` finds among all records that may be similar; one finding may come several times.
+
+    `search` maps batches (see `each_piece`) to rows of `shape`.  A block that
+    fits a task is searched whole.  A larger one is cut into chunks, and each
+    is searched together with a few leaders of the block, which settles most
+    copies of a text, however many there are.  `settle` takes these findings
+    and the (label, record) of such blocks, and returns the `record`s that need
+    not be compared with each other any more; only what is left meets every
+    chunk.
     """
     able = records.filter("prefix is not null")
     posted = able.select("record", F.explode("prefix").alias("token"))
-    leaders = posted.groupBy("token").agg(F.min("record").alias("src"), F.max("record").alias("last")).filter("src < last")
-    edges = posted.join(leaders, "token").filter("record > src").select("src", F.col("record").alias("dst"))
-    labels = connected_components(able.select("record"), edges, "record")
-    linked = able.join(labels, "record")
-    chunks = (linked.groupBy("label").agg(F.ceil(F.sum(F.length("tokens")) / (8 * BLOCK_TOKENS)).alias("chunks"), F.count("*").alias("size"))
-              .filter("size > 1").drop("size"))
-    mine = F.pmod(F.xxhash64("record"), F.col("chunks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
-    return (linked.join(chunks, "label").withColumn("mine", mine).withColumn("other", other)
-            .select(F.struct("label", F.least("mine", "other").alias("a"), F.greatest("mine", "other").alias("b")).alias("piece"),
-                    "record", "doc_id", "line", "n", "tokens")
-            .repartition("piece").sortWithinPartitions("piece", "doc_id", "line", "record"))
+    firsts = posted.groupBy("token").agg(F.min("record").alias("src"), F.max("record").alias("last")).filter("src < last")
+    edges = posted.join(firsts, "token").filter("record > src").select("src", F.col("record").alias("dst"))
+    linked = able.join(connected_components(able.select("record"), edges, "record"), "record")
+    n_chunks = F.ceil(F.sum(F.length("tokens")) / (8 * BLOCK_TOKENS))
+    blocks = reused(linked.groupBy("label").agg(n_chunks.alias("chunks"), F.count("*").alias("size")).filter("size > 1").drop("size"))
+    home = linked.join(blocks, "label").withColumn("mine", F.pmod(F.xxhash64("record"), F.col("chunks"))).withColumn("settled", F.lit(False))
+    if blocks.filter("chunks > 1").isEmpty():
+        return _in_pieces(home, F.col("mine"), F.col("mine")).mapInArrow(search, shape)
+
+    large = home.filter("chunks > 1")
+    leaders = (large.groupBy("label", F.pmod(F.xxhash64("record", F.lit(1)), F.lit(LEADERS))).agg(F.min(F.struct("doc_id", "line", "record")).alias("first"))
+               .select(F.col("first.record").alias("record")))
+    everywhere = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda c: c != F.col("mine")))
+    visits = large.join(leaders, "record").withColumn("mine", everywhere).select(*home.columns)
+    found = reused(_in_pieces(home.union(visits), F.col("mine"), F.col("mine")).mapInArrow(search, shape))
+
+    known = settle(found, large.select("label", "record")).select("record", F.lit(True).alias("known"))
+    large = reused(large.drop("settled", "chunks", "mine").join(known, "record", "left").withColumn("settled", F.coalesce("known", F.lit(False))))
+    weight = F.length("tokens") / (8 * BLOCK_TOKENS)
+    sides = (large.groupBy("label").agg(F.ceil(F.sum(F.when(~F.col("settled"), weight))).alias("open"),
+                                        F.coalesce(F.ceil(F.sum(F.when(F.col("settled"), weight))), F.lit(0)).alias("closed")).filter("open > 0"))
+    spread = F.xxhash64("record", F.lit(2))
+    mine = F.when(F.col("settled"), F.col("open") + F.pmod(spread, F.greatest("closed", F.lit(1)))).otherwise(F.pmod(spread, F.col("open")))
+    last = F.col("open") - 1 + F.when(F.col("settled"), 0).otherwise(F.col("closed"))
+    rest = large.join(sides, "label").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return found.union(_in_pieces(rest, F.col("mine"), F.col("other")).mapInArrow(search, shape))
 
 
 def each_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
@@ -227,7 +255,7 @@ def each_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
     for batch in batches:
         piece = batch.column("piece")
         marks = np.rec.fromarrays([f.to_numpy(zero_copy_only=False) for f in piece.flatten()])
-        columns = {c: batch.column(c).to_pylist() for c in ("record", "doc_id", "line", "n", "tokens")}
+        columns = {c: batch.column(c).to_pylist() for c in ("record", "doc_id", "line", "n", "tokens", "settled")}
         for a, b in runs(marks):
             rows = {k: v[a:b] for k, v in columns.items()}
             if held is not None and marks[a] == current:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from firescope.llm import similar_sets
 from firescope.llm.line_dedup import drop_repeated_lines
 from firescope.llm.shingle_join import similar_documents, similar_links
 
@@ -43,7 +44,13 @@ def rows():
     return _texts()
 
 
-def test_similar_documents_equal_brute_force(spark, rows):
+@pytest.fixture(params=[None, 150], ids=["whole blocks", "blocks in chunks"])
+def block_tokens(request, monkeypatch):
+    if request.param:
+        monkeypatch.setattr(similar_sets, "BLOCK_TOKENS", request.param)
+
+
+def test_similar_documents_equal_brute_force(spark, rows, block_tokens):
     sets = {i: _tokens(t, 4, fold=True) for i, t, _ in rows}
     group = {i: i for i in sets}
     for a in sets:
@@ -55,7 +62,7 @@ def test_similar_documents_equal_brute_force(spark, rows):
     assert sorted(map(tuple, got)) == sorted((i, len(sets[i]), group[i]) for i in sets)
 
 
-def test_repeated_lines_equal_brute_force(spark, rows):
+def test_repeated_lines_equal_brute_force(spark, rows, block_tokens):
     lines, gone = [], {}
     for doc, text, _ in rows:
         for line in (text or "").split("\n"):
