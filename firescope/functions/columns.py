@@ -41,7 +41,12 @@ def round_half_up(c: str | Column, scale: int) -> Column:
     Going through decimal(38,10) first makes 1.005 round to 1.01, as a decimal
     database does, instead of following the binary double's expansion.
     """
-    return F.round(col(c).cast("decimal(38,10)"), scale).cast("double")
+    return F.round(exact(c), scale).cast("double")
+
+
+def exact(c: str | Column) -> Column:
+    """A double as a decimal, whose sums do not depend on the order of the rows."""
+    return col(c).cast("decimal(38,10)")
 
 
 def utc_date(ts: str | Column) -> Column:

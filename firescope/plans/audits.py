@@ -112,10 +112,11 @@ def column_profile(detections: DataFrame, columns: list[str] = DETECTION_COLUMNS
     distinct values per column.
     """
     def as_text(c: str) -> F.Column:
-        # Doubles: -0.0 equals 0.0, so both print as one value.
-        x = F.col(c)
+        # Doubles: -0.0 equals 0.0, so both print as one value.  Local times can name two instants.
+        x = F.unix_micros(c) if kinds[c] == "timestamp" else F.col(c)
         return (F.when(x == 0, F.lit(0.0)).otherwise(x) if c in DOUBLE_COLUMNS else x).cast("string")
 
+    kinds = dict(detections.dtypes)
     pairs = F.array(*[
         F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"),
                  as_text(c).alias("value"),

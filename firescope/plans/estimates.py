@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firescope.functions.columns import exact
 from firescope.session import reused
 
 
@@ -71,7 +72,7 @@ def daily_series(tagged: DataFrame) -> DataFrame:
     The calendar spans the first to the last acquisition date of all rows; it
     is bounded by the number of days, not by the number of detections.
     """
-    daily = reused(tagged.groupBy("province", "acq_date").agg(F.sum("frp").alias("frp")))
+    daily = reused(tagged.groupBy("province", "acq_date").agg(F.sum(exact("frp")).cast("double").alias("frp")))
     lo, hi = daily.agg(F.min("acq_date"), F.max("acq_date")).first()
     grid = daily.select("province").distinct().select(
         "province", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("acq_date"))
@@ -79,21 +80,19 @@ def daily_series(tagged: DataFrame) -> DataFrame:
         "province", "acq_date", F.coalesce("frp", F.lit(0.0)).alias("frp"))
 
 
-def frp_forecast(tagged: DataFrame, horizon: int = 7, history_days: int = 28, level_days: int = 7) -> DataFrame:
+def frp_forecast(tagged: DataFrame, horizon: int = 7, level_days: int = 7) -> DataFrame:
     """Forecast each province's daily power for the next `horizon` days.
 
     Trend-adjusted moving average: the level is the mean of the last
-    `level_days` days, the slope a least-squares fit over the last
-    `history_days` days (days without detections count as zero); the level
-    is centred on its window, projected forward by the slope and never below
-    zero.  The fit is a handful of aggregates per province over the daily
+    `level_days` days, the slope a least-squares fit over the whole history
+    (days without detections count as zero); the level is centred on its
+    window, projected forward by the slope and never below zero.  The fit is a handful of aggregates per province over the daily
     series, which is bounded by the number of days.
     """
     series = reused(daily_series(tagged).withColumn("t", F.unix_date("acq_date")))
     t_last = series.agg(F.max("t")).first()[0]
-    recent = series.withColumn("t_last", F.lit(t_last)).filter(F.col("t") > F.col("t_last") - history_days)
     in_level = F.col("t") > F.col("t_last") - level_days
-    fit = recent.groupBy("province", "t_last").agg(
+    fit = series.withColumn("t_last", F.lit(t_last)).groupBy("province", "t_last").agg(
         F.coalesce(F.regr_slope("frp", "t"), F.lit(0.0)).alias("slope"),
         F.avg(F.when(in_level, F.col("frp"))).alias("level"),
         F.count(F.lit(1)).alias("days_used"))

@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firescope.functions.columns import round_half_up
+from firescope.functions.columns import exact, round_half_up
 from firescope.operators.components import connected_components
 from firescope.session import reused
 
@@ -40,7 +40,7 @@ EPSILON = 1e-9
 def points(rows: DataFrame) -> DataFrame:
     """Distinct (latitude, longitude, date) with row count, power sum and footprint."""
     return rows.groupBy("latitude", "longitude", "acq_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("frp").alias("frp_sum"),
+        F.count(F.lit(1)).alias("n"), F.sum(exact("frp")).alias("frp_sum"),
         F.avg(F.col("scan") * F.col("track")).alias("footprint"))
 
 

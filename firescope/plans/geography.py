@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firescope.config import DEFAULT_CONFIG, FireConfig
-from firescope.functions.columns import present, round_half_up, week_start
+from firescope.functions.columns import exact, present, round_half_up, week_start
 from firescope.functions.geo import haversine_km, in_box, in_box_flag
 from firescope.functions.rules import platform
 from firescope.operators.zones import with_province, zone_cells
@@ -63,7 +63,7 @@ def grid_heatmap(valid_rows: DataFrame, cell: float = 0.25, cfg: FireConfig = DE
         (F.lit(cell) * F.floor(F.col("longitude") / F.lit(cell))).alias("cell_west"),
     ).agg(
         F.count(F.lit(1)).alias("detections"),
-        round_half_up(F.sum("frp"), 2).alias("total_frp"),
+        round_half_up(F.sum(exact("frp")), 2).alias("total_frp"),
         F.max("frp").alias("max_frp"),
     )
 
@@ -71,7 +71,7 @@ def grid_heatmap(valid_rows: DataFrame, cell: float = 0.25, cfg: FireConfig = DE
 def persistent_hotspots(valid_rows: DataFrame, min_days: int = 5) -> DataFrame:
     """Exact pixels seen on at least `min_days` distinct dates."""
     per_day = valid_rows.groupBy("latitude", "longitude", "acq_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("frp").alias("s"))
+        F.count(F.lit(1)).alias("n"), F.sum(exact("frp")).alias("s"))
     return (
         per_day.groupBy("latitude", "longitude").agg(
             F.count(F.lit(1)).alias("days"), F.sum("n").alias("detections"),
@@ -130,7 +130,7 @@ def coverage_gaps(tagged_with_zone: DataFrame) -> DataFrame:
     return (
         tagged_with_zone.groupBy(F.col("province").alias("fallback_label"), "acq_date").agg(
             F.count_if(gap).alias("detections"),
-            round_half_up(F.sum(on_gap("frp")), 2).alias("total_frp"),
+            round_half_up(F.sum(exact(on_gap("frp"))), 2).alias("total_frp"),
             F.min(on_gap("latitude")).alias("south"), F.max(on_gap("latitude")).alias("north"),
             F.min(on_gap("longitude")).alias("west"), F.max(on_gap("longitude")).alias("east"),
         )

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firescope.functions.columns import present, round_half_up
+from firescope.functions.columns import exact, present, round_half_up
 from firescope.functions.rules import acq_hour, pass_label, platform
 
 
 def satellite_daily(valid_rows: DataFrame) -> DataFrame:
     """Detections and summed power per date and normalised platform."""
     return valid_rows.groupBy("acq_date", platform("satellite").alias("platform")).agg(
-        F.count(F.lit(1)).alias("detections"), round_half_up(F.sum("frp"), 2).alias("total_frp"))
+        F.count(F.lit(1)).alias("detections"), round_half_up(F.sum(exact("frp")), 2).alias("total_frp"))
 
 
 def day_night(tagged: DataFrame) -> DataFrame:

@@ -8,23 +8,19 @@ rolling totals are exact before their final rounding.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firescope.config import DEFAULT_CONFIG, FireConfig
-from firescope.functions.columns import round_half_up, week_start
+from firescope.functions.columns import exact, round_half_up, week_start
 from firescope.functions.rules import risk_priority
 from firescope.session import reused
 
 
-def _exact(c: str) -> Column:
-    return F.col(c).cast("decimal(38,10)")
-
-
 def province_days(tagged: DataFrame) -> DataFrame:
     """One row per (province, date) with rows, exact power sum and date ordinal."""
     return tagged.groupBy("province", "acq_date").agg(
-        F.count(F.lit(1)).alias("detections"), F.sum(_exact("frp")).alias("frp_sum"),
+        F.count(F.lit(1)).alias("detections"), F.sum(exact("frp")).alias("frp_sum"),
     ).withColumn("day", F.unix_date("acq_date"))
 
 
@@ -88,7 +84,7 @@ def weekly_rollup(tagged_with_region: DataFrame) -> DataFrame:
     aggregated from that small table instead of expanding every row.
     """
     fine = reused(tagged_with_region.groupBy(week_start("acq_date").alias("week_start"), "region", "province").agg(
-        F.count(F.lit(1)).alias("detections"), F.sum(_exact("frp")).alias("s")))
+        F.count(F.lit(1)).alias("detections"), F.sum(exact("frp")).alias("s")))
     by_region = fine.groupBy("week_start", "region").agg(F.sum("detections").alias("detections"),
                                                           F.sum("s").alias("s"))
     by_week = fine.groupBy("week_start").agg(F.sum("detections").alias("detections"), F.sum("s").alias("s"))
@@ -139,7 +135,7 @@ def top_fire_days(tagged: DataFrame, k: int = 10) -> DataFrame:
     the rank is numbered on the k survivors only.
     """
     groups = tagged.groupBy("acq_date", "province").agg(
-        F.sum(_exact("frp")).alias("s"), F.count(F.lit(1)).alias("detections"))
+        F.sum(exact("frp")).alias("s"), F.count(F.lit(1)).alias("detections"))
     order = [F.desc("s"), F.asc("acq_date"), F.asc("province")]
     top = groups.orderBy(*order).limit(k)
     return top.select(

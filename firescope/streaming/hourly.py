@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firescope.config import DEFAULT_CONFIG, FireConfig
-from firescope.functions.columns import hour_timestamp, round_half_up
+from firescope.functions.columns import exact, hour_timestamp, round_half_up
 from firescope.functions.rules import acq_hour, valid_filter
 from firescope.operators.zones import with_province
 from firescope.plans import layers
@@ -34,7 +34,7 @@ def hourly_windows(stream: DataFrame, zones: DataFrame, lateness: str = "30 days
     return (
         timed.withWatermark("event_time", lateness)
         .groupBy("province", F.window("event_time", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("detections"), F.sum("frp").alias("frp_sum"))
+        .agg(F.count(F.lit(1)).alias("detections"), F.sum(exact("frp")).alias("frp_sum"))
         .select("province", F.col("window.start").alias("window_start"), "detections", "frp_sum")
     )
 

@@ -40,7 +40,7 @@ def test_quantiles_within_one_percent_of_rank(spark, sf001):
         for q, x in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, y in enumerate(v) if y == x]
-            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
 def test_sample_rate_per_province_and_repeatable(spark, sf001):
@@ -63,7 +63,7 @@ def test_forecast_matches_numpy(spark, sf001):
     got = {(r.province, r.horizon_days): r.forecast_frp
            for r in estimates.province_frp_forecast(spark, sf001).collect()}
     for p, series in daily.items():
-        t = np.arange(hi - 27, hi + 1)
+        t = np.arange(lo, hi + 1)
         y = np.array([series.get(int(d), 0.0) for d in t])
         slope = np.polyfit(t.astype(float), y, 1)[0]
         level = y[-7:].mean()
