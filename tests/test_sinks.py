@@ -92,6 +92,17 @@ def test_upsert_job_matches_a_single_merge(spark, sf0001):
     assert out.count() == direct.count() == direct.select(*storage.UPSERT_KEY).distinct().count()
 
 
+def test_upsert_job_keeps_rows_without_arrival_time(spark, sf0001):
+    """Arrival times are taken away for the test."""
+    folder = _fresh()
+    rows = read_detections(spark, sf0001)
+    rows.withColumn("received_at", F.when(F.col("confidence") % 2 == 0, F.col("received_at"))).write.parquet(os.path.join(folder, "detections.parquet"))
+    rows.limit(0).write.parquet(os.path.join(folder, "none", "detections.parquet"))
+    keys = storage.keyed_candidates(rows).select(*storage.UPSERT_KEY).distinct().count()
+    assert storage.bronze_upsert_by_key(spark, folder).count() == keys
+    assert storage.bronze_upsert_by_key(spark, os.path.join(folder, "none")).count() == 0
+
+
 def test_bronze_table_defaults_fill_missing_lineage(spark, sf0001):
     name = "bronze_defaults_test"
     catalog.create_bronze_table(spark, name, os.path.join(_fresh(), "bronze"))
