@@ -4,10 +4,11 @@ The model runs over UTF-8 bytes, one model a language, and is trained on
 trusted documents.  Counting, continuation counts, discounts and the
 interpolation of the orders are DataFrame aggregates and joins of count tables
 that are sharded by context.  What comes out is a table of log probabilities
-of the n-grams seen and of back-off weights of their contexts.  Byte n-grams
-repeat so much that this table stays small while the text grows; it is checked
-against `MAX_GRAMS` and loses its rarest n-grams beyond that, so it can go to
-every task.  Documents are then scored where they are, without a shuffle.
+of the n-grams seen and of back-off weights of their contexts, in the shared
+run folder.  It may have any size: a task takes the distinct n-grams of
+`GROUP_BYTES` of text at a time and looks them up while the table streams by,
+so it never holds more than one batch of it.  Documents are scored where they
+are, without a shuffle.
 
 A document is kept if its perplexity does not exceed a high quantile of the
 trusted documents of its language that the training left out.
@@ -15,18 +16,22 @@ trusted documents of its language that the training left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firescope.llm.text_arrays import runs, slices
+from firescope.llm.warc import file_system
 from firescope.session import new_run_dir
 
 ORDER = 5
-MAX_GRAMS = 3_000_000
+GROUP_BYTES = 1 << 24
+BATCH_GRAMS = 1 << 20
 HELD_OUT = 5
 
 
@@ -53,8 +58,8 @@ def _gram_counts(order: int):
     return count
 
 
-def train_model(trusted: DataFrame, order: int = ORDER) -> DataFrame:
-    """Model table of `trusted` (lang, text): (lang, level, gram, value).
+def train_model(trusted: DataFrame, order: int = ORDER) -> str:
+    """Folder of the model table of `trusted` (lang, text): (lang, level, gram, value), sorted.
 
     Level k in 1..order holds natural log probabilities of n-grams of k bytes;
     level -k the log back-off weights of contexts of k bytes (-0 has none, as
@@ -83,76 +88,95 @@ def train_model(trusted: DataFrame, order: int = ORDER) -> DataFrame:
             seen = seen.withColumn("p_shorter", F.lit(1 / 256))
         else:
             seen = seen.join(lower.withColumnRenamed("gram", "shorter"), ["lang", "shorter"])
-        lower = seen.select("lang", "gram", "n", ((F.col("n") - F.col("cut")) / F.col("all") + F.col("rest") * F.col("p_shorter")).alias("p_shorter"))
+        lower = seen.select("lang", "gram", ((F.col("n") - F.col("cut")) / F.col("all") + F.col("rest") * F.col("p_shorter")).alias("p_shorter"))
         lower.write.parquet(f"{path}/p{k}")
         lower = trusted.sparkSession.read.parquet(f"{path}/p{k}")
-        out += [lower.select("lang", F.lit(k).alias("level"), "gram", F.log("p_shorter").alias("value"), "n"),
-                contexts.select("lang", F.lit(1 - k).alias("level"), F.col("context").alias("gram"), F.log("rest").alias("value"), F.col("all").alias("n"))]
-        lower = lower.drop("n")
+        out += [lower.select("lang", F.lit(k).alias("level"), "gram", F.log("p_shorter").cast("float").alias("value")),
+                contexts.select("lang", F.lit(1 - k).alias("level"), F.col("context").alias("gram"), F.log("rest").cast("float").alias("value"))]
     table = out[0]
     for more in out[1:]:
         table = table.union(more)
-    table.write.parquet(f"{path}/model")
-    return trusted.sparkSession.read.parquet(f"{path}/model")
-
-
-def collected_model(model: DataFrame, highest: int = ORDER, most: int = MAX_GRAMS) -> dict[str, dict[int, tuple[np.ndarray, np.ndarray]]]:
-    """Sorted n-grams and values by language and level; above `most` rows, n-grams of the highest order go, rarest first."""
-    if (rows := model.count()) > most:
-        sizes = model.filter(F.col("level") == highest).groupBy("n").count().orderBy("n").limit(10_000).collect()
-        for size in sizes:
-            model, rows = model.filter((F.col("level") < highest) | (F.col("n") > size["n"])), rows - size["count"]
-            if rows <= most:
-                break
-        else:
-            raise ValueError(f"the model has {rows} n-grams below its highest order; the limit is {most}")
-    table = model.select("lang", "level", "gram", F.col("value").cast("float").alias("value")).toArrow()
-    langs = table["lang"].combine_chunks().dictionary_encode()
-    lang, level, gram, value = langs.indices.to_numpy(), *(table[c].to_numpy() for c in ("level", "gram", "value"))
-    order = np.lexsort((gram, level, lang))
-    lang, level, gram, value = lang[order], level[order], gram[order], value[order]
-    found: dict[str, dict[int, tuple[np.ndarray, np.ndarray]]] = {}
-    for a, b in runs(lang.astype(np.int64) * 64 + level):
-        found.setdefault(langs.dictionary[int(lang[a])].as_py(), {})[int(level[a])] = gram[a:b], value[a:b]
-    return found
-
-
-def log_probabilities(code: np.ndarray, levels: dict[int, tuple[np.ndarray, np.ndarray]], order: int) -> np.ndarray:
-    """Natural log probability of the last byte of each n-gram, backing off where it was never seen."""
-    value, left = np.zeros(len(code)), np.arange(len(code))
+    table.sort("lang", "level", "gram").write.parquet(f"{path}/model")
+    return f"{path}/model"
+
+
+def model_runs(files: pyarrow.fs.FileSystem, folder: str) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
+    """The model table in pieces: language, level, ascending n-grams and their values."""
+    for file in files.get_file_info(pyarrow.fs.FileSelector(folder)):
+        if not file.path.endswith(".parquet"):
+            continue
+        with files.open_input_file(file.path) as source:
+            for batch in pyarrow.parquet.ParquetFile(source, read_dictionary=["lang"]).iter_batches(BATCH_GRAMS, columns=["lang", "level", "gram", "value"]):
+                lang, level, gram, value = (batch.column(c) for c in ("lang", "level", "gram", "value"))
+                level, gram, value = level.to_numpy(), gram.to_numpy(), value.to_numpy()
+                for a, b in runs(lang.indices.to_numpy().astype(np.int64) * 64 + level):
+                    yield lang[a].as_py(), int(level[a]), gram[a:b], value[a:b]
+
+
+def log_probabilities(grams: np.ndarray, numbers: dict[str, int], model: Iterable[tuple[str, int, np.ndarray, np.ndarray]], order: int) -> np.ndarray:
+    """Natural log probability of the last byte of each n-gram, backing off where it was never seen.
+
+    `grams` ascend without repeats and carry their language's number above
+    their `order` bytes.  The pieces of the model may come in any order.
+    Without a model of the language the result is not a number.
+    """
+    low = (1 << 8 * order) - 1
+    wanted, shorter = {order: grams}, {}
     for k in range(order, 0, -1):
-        gram = code[left] & ((1 << 8 * k) - 1)
-        known, values = levels[k]
-        at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
-        hit = known[at] == gram
-        value[left[hit]] += values[at[hit]]
-        left, gram = left[~hit], gram[~hit] >> 8
-        contexts, weights = levels[1 - k]
-        at = np.minimum(np.searchsorted(contexts, gram), len(contexts) - 1)
-        value[left] += np.where(contexts[at] == gram, weights[at], 0)
-    value[left] -= np.log(256)
+        lang, code = wanted[k] & ~low, wanted[k] & low
+        wanted[1 - k] = lang | code >> 8
+        if k > 1:
+            wanted[k - 1], shorter[k] = np.unique(lang | code & ((1 << 8 * (k - 1)) - 1), return_inverse=True)
+    found = {level: np.full(len(w), np.nan) for level, w in wanted.items()}
+    for name, level, known, values in model:
+        if name in numbers:
+            base = numbers[name] << 8 * order
+            a, b = np.searchsorted(wanted[level], [base + int(known[0]), base + int(known[-1]) + 1])
+            asked = wanted[level][a:b] - base
+            at = np.searchsorted(known, asked)
+            hit = known[at] == asked
+            found[level][a:b][hit] = values[at[hit]]
+    value = found[0] - np.log(256)  # every language of the model has the empty context
+    for k in range(1, order + 1):
+        if k > 1:
+            value = np.nan_to_num(found[1 - k]) + value[shorter[k]]
+        value = np.where(np.isnan(found[k]), value, found[k])
     return value
 
 
-def score_documents(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataFrame:
+def score_documents(docs: DataFrame, model: str, order: int = ORDER) -> DataFrame:
     """(doc_id, lang, perplexity) of every row; null without text or without a model of the language."""
-    sent = docs.sparkSession.sparkContext.broadcast(collected_model(model, order))
+    def settle(parts: list[tuple], numbers: dict[str, int]) -> None:
+        if parts:
+            grams = np.unique(np.concatenate([p[0] for p in parts]))
+            value = log_probabilities(grams, numbers, model_runs(*file_system(model)), order)
+            for own, back, size, found in parts:
+                sums = np.bincount(np.repeat(np.arange(len(size)), size), value[np.searchsorted(grams, own)][back], len(size))
+                found[:] = np.where(size > 0, np.exp(-sums / np.maximum(size, 1)), np.nan)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[str, int] = {}
+        waiting, parts, held = [], [], 0
+
+        def scored(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+            for doc_id, lang, found in rows:
+                yield pa.RecordBatch.from_arrays([doc_id, lang, pa.array(found, mask=np.isnan(found))], ["doc_id", "lang", "perplexity"])
+
         for batch in batches:
-            lang = batch.column("lang")
-            number = np.unique(lang.to_numpy(zero_copy_only=False), return_inverse=True)[1]
-            found = np.full(batch.num_rows, np.nan)
+            lang, found = batch.column("lang"), np.full(batch.num_rows, np.nan)
+            number = np.array([numbers.setdefault(name, len(numbers)) for name in lang.to_pylist()], np.int64)
+            waiting.append((batch.column("doc_id"), lang, found))
             for first, data, offsets in slices(batch.column("text")):
-                code = gram_codes(data, offsets, order)
-                for a, b in runs(number[first:first + len(offsets) - 1]):
-                    levels, inside = sent.value.get(lang[first + a].as_py()), offsets[a:b + 1]
-                    if levels:
-                        uniq, back = np.unique(code[inside[0]:inside[-1]], return_inverse=True) if inside[-1] - inside[0] > 1 << 16 else (code[inside[0]:inside[-1]], slice(None))
-                        sums = np.r_[0, np.cumsum(log_probabilities(uniq, levels, order)[back])][inside - inside[0]]
-                        size = np.diff(inside)
-                        found[first + a:first + b] = np.where(size > 0, np.exp(-np.diff(sums) / np.maximum(size, 1)), np.nan)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lang, pa.array(found, mask=np.isnan(found))], ["doc_id", "lang", "perplexity"])
+                last, size = first + len(offsets) - 1, np.diff(offsets)
+                own, back = np.unique(gram_codes(data, offsets, order) | np.repeat(number[first:last] << 8 * order, size), return_inverse=True)
+                parts.append((own, back.astype(np.uint32), size, found[first:last]))
+                held += len(data)
+                if held >= GROUP_BYTES:
+                    settle(parts, numbers)
+                    yield from scored(waiting[:-1])
+                    waiting, parts, held = waiting[-1:], [], 0
+        settle(parts, numbers)
+        yield from scored(waiting)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text").mapInArrow(score, f"doc_id {kind}, lang string, perplexity double")

@@ -90,7 +90,7 @@ def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
-def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Spark writes local folders as file:/path, which other libraries want as file:///path."""
     if folder.startswith("file:/"):
         folder = "/" + folder.removeprefix("file:").lstrip("/")
@@ -122,7 +122,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 1000, date: str =
     spark = pages.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _file_system(folder)
+        files, root = file_system(folder)
         files.create_dir(root, recursive=True)
         path, n = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
         with files.open_output_stream(path, compression=None) as out:
@@ -158,7 +158,7 @@ def read_archives(spark: SparkSession, folder: str, manifest: DataFrame) -> Data
     names = [c.split()[0] for c in shape.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _file_system(folder)
+        files, root = file_system(folder)
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 rows: list[tuple] = []

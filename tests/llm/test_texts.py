@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from firescope.llm.html_text import extract_text
-from firescope.llm.ngram_quality import collected_model, log_probabilities, quality_by_perplexity, train_model
+from firescope.llm.ngram_quality import log_probabilities, model_runs, quality_by_perplexity, score_documents, train_model
 from firescope.llm.piece_transducer import Transducer, decode_documents, encode_documents
-from firescope.llm.warc import read_archives, read_records, record_bytes, write_archives
+from firescope.llm.warc import file_system, read_archives, read_records, record_bytes, write_archives
 from firescope.session import new_run_dir
 
 # A page made up for the test.
@@ -73,10 +73,23 @@ def test_perplexity_tells_noise_from_language(spark):
 
 
 def test_probabilities_of_a_context_sum_to_one(spark):
-    model = collected_model(train_model(spark.createDataFrame([("en", "abracadabra abba"), ("en", "cab")], "lang string, text string"), 3), 3)["en"]
+    folder = train_model(spark.createDataFrame([("en", "abracadabra abba"), ("en", "cab")], "lang string, text string"), 3)
+    model = list(model_runs(*file_system(folder)))
     for context in (b"ab", b"zz", b"\0\0", b"ra"):
         code = (context[0] << 16) + (context[1] << 8) + np.arange(256)
-        assert abs(np.exp(log_probabilities(code, model, 3)).sum() - 1) < 1e-5
+        assert abs(np.exp(log_probabilities(code, {"en": 0}, model, 3)).sum() - 1) < 1e-5
+
+
+def test_every_ngram_counts_however_large_the_model(spark):
+    """More than three million made-up n-grams, and a small language beside them whose n-grams are all rare."""
+    rng = np.random.default_rng(7)
+    rows = [("big", "".join(map(chr, rng.integers(33, 127, 400_000)))) for _ in range(9)] + [("small", "rare words of a small language")]
+    model = train_model(spark.createDataFrame(rows, "lang string, text string"))
+    assert spark.read.parquet(model).filter("level = 5").count() > 3_000_000
+    docs = spark.createDataFrame([(1, "small", rows[-1][1]), (2, "big", rows[0][1][:2000]), (3, "big", rows[-1][1] * 9), (4, "none", "x"), (5, "big", "")],
+                                 "doc_id long, lang string, text string")
+    whole = {r.doc_id: r.perplexity for r in score_documents(docs, model).collect()}
+    assert whole[1] < 10 and whole[2] < 0.5 * whole[3] and whole[4] is None and whole[5] is None
 
 
 def test_archives_give_back_every_page(spark):
