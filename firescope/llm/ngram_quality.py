@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from firescope.llm.text_arrays import runs, slices
 from firescope.llm.warc import file_system
-from firescope.session import new_run_dir
+from firescope.session import new_run_dir, reused
 
 ORDER = 5
 GROUP_BYTES = 1 << 24
@@ -187,18 +187,24 @@ def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float =
 
     `docs` needs doc_id, text and lang; `trusted` holds the doc_id of good
     documents among them.  Four fifths of these train the models, the rest set
-    each language's threshold, the given quantile of their perplexity.  A null
+    each language's threshold, the given quantile of their perplexity.  A
+    language with two trusted texts or more has at least one on either side.  A null
     language counts as the language ''.  Documents without text are not kept.
     Those in a language without trusted documents have no threshold and are
     kept, as nothing speaks against them.
     """
-    good = docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
-    apart = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    model = train_model(good.filter(~apart).select(F.coalesce("lang", F.lit("")).alias("lang"), "text"), order)
+    good = docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("lang", F.coalesce("lang", F.lit("")))
+    mark = F.xxhash64("doc_id")
+    apart = F.pmod(mark, F.lit(HELD_OUT)) == 0
+    one_sided = (good.filter("text != ''").groupBy("lang").agg(F.min(mark).alias("moved"), F.max(mark).alias("last"), F.min(apart).alias("all"), F.max(apart).alias("any"))
+                 .filter("moved < last and all = any").select("lang", "moved"))
+    one_sided = F.broadcast(reused(one_sided))  # in these languages one text changes sides
+    apart = apart != F.coalesce(mark == F.col("moved"), F.lit(False))
+    model = train_model(good.join(one_sided, "lang", "left").filter(~apart).select("lang", "text"), order)
     path = new_run_dir(docs.sparkSession, "perplexity") + "/scores"
     score_documents(docs, model, order).write.parquet(path)
     scores = docs.sparkSession.read.parquet(path)
-    limits = (scores.filter(apart).join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
+    limits = (scores.join(one_sided, "lang", "left").filter(apart).join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
               .groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")))
     fine = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.col("threshold").isNull())
     return scores.join(F.broadcast(limits), "lang", "left").select("doc_id", "lang", "perplexity", "threshold", fine.alias("kept"))

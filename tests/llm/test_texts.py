@@ -80,6 +80,17 @@ def test_probabilities_of_a_context_sum_to_one(spark):
         assert abs(np.exp(log_probabilities(code, {"en": 0}, model, 3)).sum() - 1) < 1e-5
 
 
+def test_small_languages_have_a_threshold(spark):
+    """Made-up languages of two to four trusted texts each."""
+    text = "the crews watched the wind and the smoke over the hills "
+    rows = [(10 * lang + i, text * (i + 2), f"l{lang}") for lang in range(12) for i in range(2 + lang % 3)]
+    noise = [(1000 + lang, "#q%zx&" * 40, f"l{lang}") for lang in range(12)]
+    docs = spark.createDataFrame(rows + noise, "doc_id long, text string, lang string")
+    got = quality_by_perplexity(docs, docs.filter("doc_id < 1000").select("doc_id")).collect()
+    assert all(r.threshold is not None for r in got)
+    assert not any(r.kept for r in got if r.doc_id >= 1000)
+
+
 def test_every_ngram_counts_however_large_the_model(spark):
     """More than three million made-up n-grams, and a small language beside them whose n-grams are all rare."""
     rng = np.random.default_rng(7)
