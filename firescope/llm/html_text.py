@@ -2,7 +2,7 @@
 
 A page is cut into text blocks at the borders of its block elements.  Each
 block is described by its word count and link share, those of the blocks
-before and after it, and whether it stands in an article element or in a frame
+before and after it, the words of the stretch of text it belongs to, and whether it stands in an article element or in a frame
 around the article (menus, headers, footers, side bars, adverts, notices,
 forms, comments; told by element, role, class and id).  A decision tree says
 which blocks are main text.  It is trained on `html_blocks.csv`, a small table
@@ -15,6 +15,7 @@ import csv
 import re
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ FRAME_NAMES = re.compile(
     r"|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|social|sponsor|sponsored"
     r"|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
+#: Letters of scripts that put no spaces between words; two of them count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]+")
 WHITE = re.compile(r"\s+")
 #: An open element is closed by the start of these.
 CLOSED_BY = {"p": BLOCK - {"option", "body", "html"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"},
@@ -41,6 +44,10 @@ CLOSED_BY = {"p": BLOCK - {"option", "body", "html"}, "li": {"li"}, "dt": {"dt",
 Tree = tuple | int
 
 
+def word_count(text: str) -> int:
+    return len(text.split()) + (0 if text.isascii() else sum(map(len, UNSPACED.findall(text))) // 2)
+
+
 class _Blocks(HTMLParser):
     """Collects (text, share of characters in links, in article, in frame) of each block."""
 
@@ -107,11 +114,16 @@ def features(blocks: Sequence[tuple[str, float, int, int]]) -> list[tuple[float,
 
     Beyond the first and last block there are no words and no links.  The
     article feature is 1 inside an article, -1 outside it and 0 on pages
-    without one.
+    without one.  The last feature is the words of the whole stretch of text
+    around the block, which ends at frames and at blocks that are mostly links.
     """
     outside = -int(any(b[2] for b in blocks))
-    size = [(0, 0.0), *((len(b[0].split()), b[1]) for b in blocks), (0, 0.0)]
-    return [(*size[i + 1], *size[i], *size[i + 2], b[2] or outside, b[3]) for i, b in enumerate(blocks)]
+    size = [(0, 0.0), *((word_count(b[0]), b[1]) for b in blocks), (0, 0.0)]
+    stretch: list[int] = []
+    for plain, group in groupby(range(len(blocks)), lambda i: not blocks[i][3] and blocks[i][1] <= 0.5):
+        places = list(group)
+        stretch += [sum(size[i + 1][0] for i in places) if plain else 0] * len(places)
+    return [(*size[i + 1], *size[i], *size[i + 2], b[2] or outside, b[3], stretch[i]) for i, b in enumerate(blocks)]
 
 
 def train_tree(rows: Sequence[Sequence[float]], labels: Sequence[int], depth: int = 6) -> Tree:

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from firescope.llm.html_text import extract_text
+from firescope.llm.html_text import extract_text, labelled_blocks, main_text, train_tree
 from firescope.llm.ngram_quality import log_probabilities, model_runs, quality_by_perplexity, score_documents, train_model
 from firescope.llm.piece_transducer import Transducer, decode_documents, encode_documents
 from firescope.llm.warc import file_system, read_archives, read_records, record_bytes, write_archives
@@ -33,6 +33,24 @@ def test_main_text_of_a_page(spark):
     assert got[4].text == plain[3:].strip()
 
 
+LONG = "The crews watched the wind all night and moved the line of hoses further up the hill before dawn came. " * 2
+MENU = '<ul><li><a href="/">Home</a><li><a href="/n">News</a></ul>'
+# Pages made up for the test: what stands around the main text, and the main text by blocks.
+PLAIN_PAGES = {
+    "headings, short paragraphs and lists": (MENU + "{}" + MENU, ["Fire on the hill", LONG, "It was close.", LONG, "What helped", "Water", "Long hoses", "Good boots", LONG]),
+    "last paragraph before links": ("<div>{}</div>" + MENU, [LONG, LONG * 10]),
+    "no spaces between words": (MENU + "{}" + MENU, ["山火事の記録", "消防隊は一晩中風を見守り、夜明け前にホースの列を丘の上へ移した。住民は全員無事だった。" * 2, "เจ้าหน้าที่เฝ้าดูลมตลอดทั้งคืนและย้ายสายยางขึ้นไปบนเนินเขา" * 2]),
+    "text beside an article": (MENU + "{}<article><p>Read this too.</article>" + MENU, [LONG, LONG]),
+}
+
+
+@pytest.mark.parametrize("kind", PLAIN_PAGES)
+def test_main_text_without_article_elements(kind):
+    around, blocks = PLAIN_PAGES[kind]
+    got = main_text(around.format("".join(f"<p>{b}</p>" for b in blocks)), train_tree(*labelled_blocks())).split("\n")
+    assert [g for g in got if g != "Read this too."] == [b.strip() for b in blocks]
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
