@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import groupby
 from pathlib import Path
@@ -29,11 +31,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("script style head title noscript template svg math iframe object canvas audio video textarea button select datalist".split())
 FRAME = frozenset("nav footer aside form menu dialog search".split())
 FRAME_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar".split())
-FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu"
-    r"|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|social|sponsor|sponsored"
-    r"|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
-HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
+FRAME_NAMES = frozenset("ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+                        "footer gdpr masthead nav navbar navigation related replies respond sidebar sponsor sponsored".split())
+#: Names and elements that some pages also put around all they have.
+WRAPPER_NAMES = frozenset("menu modal newsletter notice notices popup promo promoted share sharing social subscribe toolbar widget widgets".split())
+WRAPPERS = frozenset("form search dialog alertdialog".split())
+#: Parts of a compound name that leave its meaning to the others, as in main-menu; "no" or "with" do not.
+NEUTRAL = frozenset("area article articles bar block bottom box buttons container content entry global group inner items left links list main outer page "
+                    "post posts primary right secondary section site stories text top wrap wrapper".split())
+HEADER_PARTS = frozenset("header site main global top page inner container wrap wrapper".split())
 #: Letters of scripts that put no spaces between words; two of them count as a word.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]+")
 WHITE = re.compile(r"\s+")
@@ -44,25 +50,42 @@ CLOSED_BY = {"p": BLOCK - {"option", "body", "html"}, "li": {"li"}, "dt": {"dt",
 Tree = tuple | int
 
 
+@lru_cache(maxsize=1 << 14)
+def named_frame(names: str) -> tuple[bool, bool, bool]:
+    """Whether a whole class name or id says frame, possible wrapper, or header."""
+    frame = wrapper = header = False
+    for name in names.lower().split():
+        parts = {p for p in re.split("[-_]+", name) if p and not p.isdigit()}
+        if parts <= FRAME_NAMES | WRAPPER_NAMES | NEUTRAL:
+            frame |= bool(parts & FRAME_NAMES)
+            wrapper |= bool(parts & WRAPPER_NAMES)
+        header |= "header" in parts and parts <= HEADER_PARTS
+    return frame, wrapper, header
+
+
 def word_count(text: str) -> int:
     return len(text.split()) + (0 if text.isascii() else sum(map(len, UNSPACED.findall(text))) // 2)
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, share of characters in links, in article, in frame) of each block."""
+    """Collects (text, share of characters in links, in article, numbers of the frames around it) of each block.
+
+    Frames that may be mere wrappers have numbers from 1, all others have 0.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, float, int, int]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # name, hidden, frame, article
+        self.blocks: list[tuple[str, float, int, frozenset[int]]] = []
+        self.open: list[tuple[str, bool, frozenset[int], bool]] = []  # name, hidden, frames, article
+        self.wrappers = 0
         self.parts: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = WHITE.sub(" ", "".join(self.parts)).strip()
         if text:
-            _, _, frame, article = self.open[-1] if self.open else ("", False, False, False)
-            self.blocks.append((text, min(1.0, self.linked / len(text)), int(article), int(frame)))
+            _, _, frame, article = self.open[-1] if self.open else ("", False, frozenset(), False)
+            self.blocks.append((text, min(1.0, self.linked / len(text)), int(article), frame))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,13 +97,22 @@ class _Blocks(HTMLParser):
                 self.open.pop()
         if tag in VOID:
             return
-        _, hidden, frame, article = self.open[-1] if self.open else ("", False, False, False)
+        _, hidden, frames, article = self.open[-1] if self.open else ("", False, frozenset(), False)
         about = dict(attrs)
-        names = f"{about.get('class') or ''} {about.get('id') or ''}"
+        role = (about.get("role") or "").lower()
         hidden = hidden or tag in HIDDEN or "hidden" in about or "display:none" in (about.get("style") or "").replace(" ", "").lower()
-        frame = (frame or tag in FRAME or (not article and (tag == "header" or bool(HEADER_NAMES.search(names)))) or (about.get("role") or "").lower() in FRAME_ROLES
-                 or (tag not in ("html", "body", "article", "main") and bool(FRAME_NAMES.search(names))))
-        self.open.append((tag, hidden, frame, article or tag in ("article", "main")))
+        if tag == "main":
+            frames = frozenset()
+        elif tag == "article":
+            frames &= {0}
+        elif tag not in ("html", "body"):
+            frame, wrapper, header = named_frame(f"{about.get('class') or ''} {about.get('id') or ''}")
+            if frame or (tag in FRAME and tag not in WRAPPERS) or (role in FRAME_ROLES and role not in WRAPPERS) or (not article and (header or tag == "header")):
+                frames |= {0}
+            elif wrapper or tag in WRAPPERS or role in WRAPPERS:
+                self.wrappers += 1
+                frames |= {self.wrappers}
+        self.open.append((tag, hidden, frames, article or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK:
@@ -101,12 +133,21 @@ class _Blocks(HTMLParser):
 
 
 def text_blocks(html: str) -> list[tuple[str, float, int, int]]:
-    """(text, link share, in article, in frame) of each text block of a page, in order."""
+    """(text, link share, in article, in frame) of each text block of a page, in order.
+
+    A form, widget or the like that holds most of the page's text is no frame.
+    """
     page = _Blocks()
     page.feed(html)
     page.close()
     page.end_block()
-    return page.blocks
+    held: Counter[int] = Counter()
+    if page.wrappers:
+        for text, linked, _, frames in page.blocks:
+            if 0 not in frames:
+                held.update(dict.fromkeys((-1, *frames), round(word_count(text) * (1 - linked))))
+    around = {f for f, words in held.items() if 2 * words > held[-1]}
+    return [(text, linked, article, int(bool(frames - around))) for text, linked, article, frames in page.blocks]
 
 
 def features(blocks: Sequence[tuple[str, float, int, int]]) -> list[tuple[float, ...]]:

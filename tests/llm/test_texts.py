@@ -51,6 +51,15 @@ def test_main_text_without_article_elements(kind):
     assert [g for g in got if g != "Read this too."] == [b.strip() for b in blocks]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content no-sidebar"', 'div class="elementor-widget"', 'div class="widget"', 'form id="aspnetForm"'])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_of_the_whole_page_are_no_frames(wrapper, inner):
+    """Made-up pages with a wrapper around everything; frames inside it still go."""
+    page = (f'<{wrapper}><nav>{MENU}</nav><{inner}><h1>Fire</h1><p>{LONG}</p></{inner}><div class="comments-area"><p>{LONG}No!</p></div>'
+            f'<div class="site-footer">All rights reserved</div></{wrapper.split()[0]}>')
+    assert main_text(page, train_tree(*labelled_blocks())) == f"Fire\n{LONG.strip()}"
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
