@@ -7,9 +7,11 @@ common with all others together has no partner.  Most records of a corpus
 end there.  What follows finds the rest without ever listing pairs:
 
 1. `scatter` cuts the texts into slices and deals each slice's distinct
-   tokens by hash range, as packed arrays (about seven bytes a token).
-2. `_count` sees all occurrences of a token together, counts its records and
-   returns only tokens with two records or more.  Records with equal token
+   tokens by hash range, as packed arrays (about seven bytes a token).  A slice
+   sends a token once, with its number of records there, and one record of
+   those with equal token multisets, however often they occur.
+2. `_count` sees what all slices have of a token together, counts its records
+   and returns only tokens with two records or more.  Records with equal token
    multisets meet here too: later copies only note the first one.
 3. `_gather` puts each record's shared tokens in order of rarity and keeps
    them if they reach t * n.
@@ -24,6 +26,7 @@ The caller compares the records inside each piece by its own method.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -81,26 +84,48 @@ def _scatter(read: Reader, bits: int) -> Callable:
                 number += 1
                 begins = group_starts(record)
                 prints, having = np.add.reduceat(mix(tokens), begins) if len(begins) else tokens, record[begins]
+                leader = _leaders(prints, having, keys)
+                tokens = tokens >> np.uint64(24 - bits)
                 order = np.argsort(tokens, kind="stable")
                 tokens, record = tokens[order], record[order]
                 new = np.r_[True, (tokens[1:] != tokens[:-1]) | (record[1:] != record[:-1])][:len(tokens)]
                 tokens, record = tokens[new], record[new]
                 sizes = np.bincount(record, minlength=len(keys)).astype("<i4")
                 small = "<u2" if len(keys) < 1 << 16 else "<u4"
-                rows = [(2 * parts + number % parts, number, sizes.tobytes(), b"", keys.tobytes())]
-                for first, values, who, pack in (
-                    (0, tokens, record.astype(small), _pack), (parts, *_by_value(prints, having.astype(small)), np.ndarray.tobytes),
-                ):
-                    part = (values >> np.uint64(64 - bits)).astype(np.int64)
-                    held = values >> np.uint64(24 - bits) & np.uint64((1 << 40) - 1) if pack is _pack else values
-                    for a, b in runs(part):
-                        extra = keys[who[a:b]].tobytes() if first else b""
-                        rows.append((first + int(part[a]), number, pack(held[a:b]), who[a:b].tobytes(), extra))
+                leads, sent = leader[record] == record, leader[having] == having
+                tokens, record = tokens[leads], record[leads].astype(small)
+                begins = group_starts(tokens)
+                times = np.diff(np.r_[begins, len(tokens)]).astype("<u4")
+                again = np.ones(len(tokens), bool)
+                again[begins] = False
+                home = (sizes, leader.astype("<u4"), tokens[begins[times > 1]], times[times > 1] - 1, record[again].astype("<u4"))
+                rows = [(2 * parts + number % parts, number, pickle.dumps([h.tobytes() for h in home]), b"", keys.tobytes())]
+                tokens, record = tokens[begins], record[begins]
+                part = (tokens >> np.uint64(40)).astype(np.int64)
+                for a, b in runs(part):
+                    often = np.flatnonzero(times[a:b] > 1)
+                    extra = np.r_[often, times[a:b][often]].astype("<u4").tobytes()
+                    rows.append((int(part[a]), number, _pack(tokens[a:b]), record[a:b].tobytes(), extra))
+                prints, who = _by_value(prints[sent], having[sent].astype(small))
+                part = (prints >> np.uint64(64 - bits)).astype(np.int64)
+                for a, b in runs(part):
+                    rows.append((parts + int(part[a]), number, prints[a:b].tobytes(), who[a:b].tobytes(), keys[who[a:b]].tobytes()))
                 yield _rows(rows, PACKETS)
 
     return scatter
 
 
+def _leaders(prints: np.ndarray, having: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each record of a slice the one with the smallest key among its equals; itself if it has that key too."""
+    leader = np.arange(len(keys))
+    order = np.lexsort((keys["line"][having], keys["doc"][having], prints))
+    begins = group_starts(prints[order])
+    first = np.repeat(having[order][begins], np.diff(np.r_[begins, len(order)]))
+    own = having[order]
+    leader[own] = np.where(keys[own] == keys[first], own, first)
+    return leader
+
+
 def _by_value(values: np.ndarray, who: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(values, kind="stable")
     return values[order], who[order]
@@ -118,7 +143,12 @@ def _count(bits: int) -> Callable[[pa.Table], pa.Table]:
         slot = np.repeat(np.arange(len(values), dtype=np.int32), [len(v) for v in values])
         values, who = np.concatenate(values), np.concatenate(who)
         if part < parts:
+            times = [np.ones(len(b) // 5, np.int64) for b in blobs]
+            for one, extra in zip(times, table["extra"].to_pylist(), strict=True):
+                often, n = np.frombuffer(extra, "<u4").reshape(2, -1)
+                one[often] = n
             order = np.argsort(values, kind="stable")
+            times = np.concatenate(times)[order]
         else:
             keys = np.frombuffer(b"".join(table["extra"].to_pylist()), KEY)
             order = np.lexsort((keys["line"], keys["doc"], values))
@@ -126,12 +156,13 @@ def _count(bits: int) -> Callable[[pa.Table], pa.Table]:
         values, who, slot = values[order], who[order], slot[order]
         begins = group_starts(values)
         sizes = np.diff(np.r_[begins, len(values)])
-        keep = np.repeat(sizes > 1, sizes)
         if part < parts:
-            extra = np.repeat(sizes, sizes).astype("<u4")[keep]
+            records = np.repeat(np.add.reduceat(times, begins), sizes)
+            keep = records > 1
+            extra = np.minimum(records, (1 << 32) - 1).astype("<u4")[keep]
         else:  # a record equal to an earlier one; rows that repeat a key are not copies of each other
             extra = keys[np.repeat(begins, sizes)]
-            keep &= extra != keys
+            keep = extra != keys
             extra = extra[keep]
         values, who, slot = values[keep], who[keep], slot[keep]
         order = np.argsort(slot, kind="stable")
@@ -150,7 +181,9 @@ def _gather(bits: int, percent: int, every: bool) -> Callable[[pa.Table], pa.Tab
         parts, records, tokens, counts = 1 << bits, [], [], []
         packets = sorted(zip(*(table[c].to_pylist() for c in PACKETS.names), strict=True), key=lambda p: -p[0])
         _, number, blob, _, extra = packets[0]
-        sizes, keys, base = np.frombuffer(blob, "<i4"), np.frombuffer(extra, KEY), number << RECORD_BITS
+        home = [np.frombuffer(h, kind) for h, kind in zip(pickle.loads(blob), ("<i4", "<u4", "<u8", "<u4", "<u4"), strict=True)]
+        sizes, leader, repeated, times, others = home
+        keys, base = np.frombuffer(extra, KEY), number << RECORD_BITS
         first, copy = np.zeros(len(keys), KEY), np.zeros(len(keys), bool)
         for part, _, blob, whose, extra in packets[1:]:
             who = np.frombuffer(whose, "<u4")
@@ -160,10 +193,16 @@ def _gather(bits: int, percent: int, every: bool) -> Callable[[pa.Table], pa.Tab
                 counts.append(np.frombuffer(extra, "<u4"))
             else:
                 copy[who], first[who] = True, np.frombuffer(extra, KEY)
+        follows = np.flatnonzero(leader != np.arange(len(keys)))
+        ahead = leader[follows]
+        first[follows], copy[follows] = np.where(copy[ahead], first[ahead], keys[ahead]), True
         shared = [b""] * len(keys)
         prefix: list = [None] * len(keys)
         if records:
             who, held, count = np.concatenate(records), np.concatenate(tokens), np.concatenate(counts)
+            order = np.argsort(held)
+            total = count[order[np.searchsorted(held, repeated, sorter=order)]] if len(repeated) else count[:0]
+            who, held, count = np.r_[who, others], np.r_[held, np.repeat(repeated, times)], np.r_[count, np.repeat(total, times)]
             totals = np.bincount(who, minlength=len(keys))
             able = (totals * 100 >= percent * sizes.astype(np.int64)) & ~copy
             use = able[who]

@@ -2,11 +2,12 @@
 
 import random
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from firescope.llm import similar_sets
-from firescope.llm.line_dedup import drop_repeated_lines
+from firescope.llm.line_dedup import _read, drop_repeated_lines
 from firescope.llm.shingle_join import similar_documents, similar_links
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,6 +78,20 @@ def test_repeated_lines_equal_brute_force(spark, rows, block_tokens):
         assert got[doc].n_lines == (0 if text is None else len(gone[doc]))
 
 
+def test_a_frequent_line_reaches_its_hash_range_once_a_slice(monkeypatch):
+    """A made-up text in which a third of the lines are equal and all others share a passage."""
+    import pyarrow as pa
+
+    monkeypatch.setattr(similar_sets, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    text = "\n".join("hello" if i % 3 == 0 else f"one passage that all share {i}" for i in range(9000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text, text]})
+    packets = [row for out in similar_sets._scatter(_read(5), 6)(iter([batch])) for row in out.to_pylist()]
+    prints = [len(p["tokens"]) // 8 for p in packets if 64 <= p["part"] < 128]
+    tokens = [len(p["tokens"]) // 5 for p in packets if p["part"] < 64]
+    assert sum(prints) == 6001
+    assert sum(tokens) == 6002
+
+
 def test_empty_tables_and_repeated_ids(spark):
     none = spark.createDataFrame([], SHAPE)
     assert similar_documents(none).count() == 0
