@@ -15,9 +15,12 @@ from firescope.llm.repetition import repetition_rules
 from firescope.llm.sharding import shard_rows
 from firescope.llm.shingle_join import similar_documents
 from firescope.llm.source_mix import mix_sources
+from firescope.llm.spelling import count_words, spelling_variants
+from firescope.llm.token_files import read_token_files, write_token_files
 from firescope.llm.top_scores import scaled_vectors, top_scores
 from firescope.llm.warc import read_archives, write_archives
-from firescope.session import new_run_dir
+from firescope.llm.whitening import grid_vectors, whiten
+from firescope.session import new_run_dir, reused
 from firescope.sources.tables import read_table
 
 
@@ -83,3 +86,31 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "archives")
     manifest = write_archives(read_table(spark, tables_dir, "pages"), folder)
     return read_archives(spark, folder, manifest).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_token_ids(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None, end_id: int = 2) -> DataFrame:
+    """Place, number and checksum of every document's token ids, written to bit-packed files and read back.
+
+    The tokenizer, one that drops white space, defaults to word_bpe_49k.json in
+    the folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    folder = new_run_dir(spark, "token-files")
+    manifest = write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer, end_id, by_word=True)
+    return read_token_files(spark, folder, manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the documents with the more frequent word each is probably a misspelling of.
+
+    About one word in 200 loses a letter first, so the result also shows how
+    many misspellings are led back to their word.
+    """
+    words = reused(count_words(read_table(spark, tables_dir, "documents"), drop_every=199))
+    return spelling_variants(words)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings on their 32 largest principal components, each scaled to variance 1."""
+    return whiten(grid_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding"), components=32, missing=1_000_000)
