@@ -8,6 +8,7 @@ the attempts that finished, with their order; others are never read.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -26,8 +27,8 @@ from firescope.llm.text_arrays import group_starts
 from firescope.llm.warc import file_system
 from firescope.session import new_run_dir
 
-KNOWN_WORDS, LONG_WORD = 1_000_000, 40
-BYTES_AT_ONCE, IDS_AT_ONCE = 1 << 23, 1 << 20
+KNOWN_WORDS, LONG_WORD, WORDS_AT_ONCE = 500_000, 40, 5_000
+BYTES_AT_ONCE, IDS_AT_ONCE = 1 << 22, 1 << 20
 FILE_IDS = 1 << 27
 MANIFEST = "part int, path string, docs long, ids long"
 
@@ -50,8 +51,10 @@ class WordEncoder:
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+        for first in range(0, len(new), WORDS_AT_ONCE):  # the library's results take far more memory than their ids
+            part = new[first:first + WORDS_AT_ONCE]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[word] = np.array(found.ids, np.uint32).tobytes()
         pieces = [self.known[w] for w in distinct]
         for word in new:
             if len(word) > LONG_WORD:
@@ -80,6 +83,7 @@ class TextEncoder:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str, by_word: bool) -> WordEncoder | TextEncoder:
     """Stays in the worker process, so later tasks find the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     return (WordEncoder if by_word else TextEncoder)(tokenizer_json)
 
 
