@@ -9,7 +9,8 @@ from firescope.jobs.sql import SCORE, TYPED_SELECT, VALID_FLAG, VALID_ROWS, rnd,
 from firescope.operators.zones import with_province
 from firescope.plans import delivery, geography, layers, profiles
 from firescope.session import table_dir
-from firescope.sources.tables import read_detections, read_zones, replace_parquet
+from firescope.sources.tables import read_detections, read_zones
+from firescope.sources.versions import replace_table
 
 
 def _valid(spark: SparkSession, tables_dir: str, cfg: FireConfig) -> DataFrame:
@@ -39,9 +40,7 @@ def redelivered_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_bronze(spark: SparkSession, tables_dir: str, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bronze with repeats and resends collapsed to their first delivery; written and read back."""
-    path = table_dir(spark, "bronze_deduplicated")
-    replace_parquet(delivery.deduplicated(_valid(spark, tables_dir, cfg), cfg), path)
-    return spark.read.parquet(path)
+    return replace_table(delivery.deduplicated(_valid(spark, tables_dir, cfg), cfg), table_dir(spark, "bronze_deduplicated"))
 
 
 def late_row_reconciliation(spark: SparkSession, tables_dir: str, allowance_days: int = 3,

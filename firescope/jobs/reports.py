@@ -15,8 +15,9 @@ from firescope.functions.rules import acq_time_number
 from firescope.jobs.sql import INTENSITY, SCORE, VALID_ROWS, rnd, tagged_rows
 from firescope.operators.dedup import first_delivery
 from firescope.plans import layers, reports
-from firescope.session import new_run_dir
-from firescope.sources.tables import read_detections, read_zones, replace_parquet
+from firescope.session import table_dir
+from firescope.sources.tables import read_detections, read_zones
+from firescope.sources.versions import replace_table
 
 
 def _tagged_valid(spark: SparkSession, tables_dir: str, cfg: FireConfig, region: bool = False) -> DataFrame:
@@ -32,10 +33,8 @@ def _tagged_bronze(spark: SparkSession, tables_dir: str, cfg: FireConfig, run_ts
 # ---------------------------------------------------------------- daily summary
 
 def _written(spark: SparkSession, df: DataFrame, label: str, order: list) -> DataFrame:
-    """Write a report under a fresh run folder, replacing it; read it back in report order."""
-    path = f"{new_run_dir(spark, label)}/{label}"
-    replace_parquet(df, path)
-    return spark.read.parquet(path).orderBy(*order)
+    """Replace a report's table; read it back in report order."""
+    return replace_table(df, table_dir(spark, label)).orderBy(*order)
 
 
 def daily_fire_summary(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +40,49 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files under `path`, those with the same header line together.
+
+    One pass reads the first line of every file.  The driver gets the names of
+    the files, which Spark lists there for any scan, and no more.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
+                                         F.monotonically_increasing_id().alias("place"))
+    firsts = lines.filter("at = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    files = firsts.groupBy(F.rtrim("header").alias("header")).agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
+    return [r.files for r in files.collect()]
+
+
+def _read_by_name(spark: SparkSession, path: str, columns: list[str], **options: str) -> DataFrame:
+    """All files under `path` as text, each bound by its own header; absent columns are NULL.
+
+    Spark binds every file of a scan by the header of one, so files with
+    different headers get scans of their own.  `_file` and `_mtime` tell where a row came from.
+    """
+    parts = []
+    for files in files_by_header(spark, path):
+        raw = spark.read.options(**_CSV_OPTIONS, **options).csv(files)
+        present = set(raw.columns)
+        parts.append(raw.select(*[F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c) for c in columns],
+                                F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_modification_time").alias("_mtime")))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns) + ", _file string, _mtime timestamp")
+    return reduce(DataFrame.union, parts)
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Every listed column as text, bound by header name; absent columns are NULL."""
-    raw = spark.read.options(**_CSV_OPTIONS, multiLine="true", emptyValue=_EMPTY_TEXT, lineSep="\n").csv(path)
-    present = set(raw.columns)
-    return raw.select(*[F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
+    """Every listed column as text, bound by the header of each file; absent columns are NULL."""
+    raw = _read_by_name(spark, path, columns, multiLine="true", emptyValue=_EMPTY_TEXT, lineSep="\n")
+    return raw.select(*[F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) for c in columns])
+
+
+def delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """Whole CSV files of a folder for `csv_records`: (file_id, file_name, content).
+
+    The folder is partitioned by file_id and file_name, one file in each place.
+    """
+    files = spark.read.schema("value string, file_id long, file_name string").text(path, wholetext=True)
+    return files.select("file_id", "file_name", F.col("value").alias("content"))
 
 
 def csv_records(files: DataFrame, columns: list[str]) -> DataFrame:
@@ -107,26 +146,22 @@ def read_delivered_csv(spark: SparkSession, path: str, strict: bool = False) ->
     yyyy-mm-dd dates); a value of another form becomes NULL, so validation
     quarantines its row, or fails the read when `strict`.  Text is kept as
     delivered.  `source_file` is each row's file name and `received_at` the
-    file's modification time, from Spark's file metadata, unless the files
-    carry those columns themselves.
+    file's modification time, from Spark's file metadata, unless the rows
+    carry values of their own.
     """
     from firescope.functions.parsing import parse_date, parse_decimal, parse_integer, unparseable
     from firescope.schema import DETECTION_COLUMNS, DETECTION_SCHEMA
 
-    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    present = set(raw.columns)
-    meta = raw.select("*", F.col("_metadata.file_name").alias("_file"),
-                      F.col("_metadata.file_modification_time").alias("_mtime"))
+    meta = _read_by_name(spark, path, DETECTION_COLUMNS)
     cols, checks = [], []
     for f in DETECTION_SCHEMA.fields:
-        if f.name not in present:
-            typed = {"source_file": F.col("_file"), "received_at": F.col("_mtime")}.get(
-                f.name, F.lit(None).cast(f.dataType))
+        if f.name == "source_file":
+            typed = F.coalesce(F.col(f.name), F.col("_file"))
         elif isinstance(f.dataType, T.StringType):
             typed = F.col(f.name)
         elif isinstance(f.dataType, T.TimestampType):
             cleaned = F.when(~F.lower(F.trim(f.name)).isin(MISSING_TOKENS), F.trim(f.name))
-            typed = F.try_to_timestamp(cleaned, F.lit(_CSV_OPTIONS["timestampFormat"]))
+            typed = F.coalesce(F.try_to_timestamp(cleaned, F.lit(_CSV_OPTIONS["timestampFormat"])), F.col("_mtime"))
         else:
             parser = {T.IntegerType: parse_integer, T.DateType: parse_date}.get(type(f.dataType), parse_decimal)
             typed = parser(f.name)

@@ -4,8 +4,9 @@ from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from firescope.plans import trends
+from firescope.plans import archive, trends
 from firescope.plans.archive import parse_lines
 from firescope.plans.refresh import full_refresh
 from firescope.schema import DETECTION_SCHEMA, READING_COLUMNS
@@ -72,9 +73,35 @@ def test_an_arrival_cut_into_two_batches_gives_its_greatest_power(spark, sf0001)
     assert [r.frp for r in alerts.read_alerts(spark, root).collect()] == [90.0]
 
 
-def test_delivered_csv_job_reads_back_every_record(spark, sf0001):
-    from firescope.jobs.archive import delivered_csv_load
+# Archived lines made up for the test: two that mended reading rules accept, one they don't, and a valid one.
+LINES = [("f.csv", 1, "-30,5", "-60", "2025-01-05", "80", "12,5"), ("f.csv", 2, "-30", "-60", "05/01/2025", "80", "5"), ("f.csv", 2, "-30", "-60", "05/01/2025", "80", "5"),
+         ("f.csv", 3, "-30", "-60", "31/02/2025", "80", "5"), ("f.csv", 4, "-30", "-60", "2025-01-05", "80", "7.5"), ("g.csv", 1, "-30", "-60", "2025-01-05", "9", "7.5")]
 
-    loaded = delivered_csv_load(spark, sf0001)
-    assert loaded.count() == loaded.select("file_id", "record_no").distinct().count() > 0
-    assert {r[0] for r in loaded.select("validation_status").distinct().collect()} == {"valid", "rejected"}
+
+def test_replay_moves_lines_once(spark, monkeypatch):
+    short = ["latitude", "longitude", "acq_date", "confidence", "frp"]
+    lines = spark.createDataFrame(LINES, ["source_file", "line_no", *short]).withColumns({c: F.lit(None).cast("string") for c in READING_COLUMNS if c not in short})
+    root = new_run_dir(spark, "replay-test")
+    archive.ingest_lines(lines, root, "archive")
+
+    def held():
+        return sorted((r.line_no, r.frp) for r in archive.read_bronze(spark, root).collect()), archive.read_quarantine(spark, root, "archive").count()
+
+    assert held() == ([(4, 7.5)], 5)
+
+    def stop(*_):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as stopped:  # the run ends between the two tables
+        stopped.setattr(archive, "replace_table", stop)
+        with pytest.raises(RuntimeError):
+            archive.replay_quarantine(spark, root, "archive")
+    first = archive.replay_quarantine(spark, root, "archive").collect()
+    assert sorted((r.line_no, r.frp, str(r.acq_date), r.released) for r in first) == [
+        (1, 7.5, "2025-01-05", False), (1, 12.5, "2025-01-05", True), (2, 5.0, "2025-01-05", True), (2, 5.0, "2025-01-05", True), (3, 5.0, "None", False)]
+    after = held()
+    assert after == ([(1, 12.5), (2, 5.0), (2, 5.0), (4, 7.5)], 2)
+    assert [r.released for r in archive.replay_quarantine(spark, root, "archive").collect()] == [False, False]
+    assert held() == after
+    archive.ingest_lines(lines, root, "archive")
+    assert held() == ([(4, 7.5)], 5)

@@ -132,7 +132,7 @@ def test_delivered_csv_feeds_the_refresh(spark, sf0001):
     b = layers.validated(det).groupBy("validation_status").count().collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     result = full_refresh(spark, delivered, read_zones(spark, sf0001), os.path.join(_fresh(), "refresh"))
-    publish_tables(spark, "fires_test", result.locations())
+    publish_tables(spark, "fires_test", result.locations(), result.schemas(spark))
     for name in RELATIONS:
         assert spark.table(f"fires_test.{name}").count() == result.counts[name]
     assert spark.table("fires_test.bronze").columns == spark.table("fires_test.rejected").columns
@@ -143,15 +143,12 @@ def test_archive_ingest_splits_lines_by_validity_and_parse(spark, sf0001):
     from firescope.plans import archive
     from firescope.sources.tables import read_feed_text
 
-    parsed = archive.parse_lines(read_feed_text(spark, sf0001))
-    root = os.path.join(_fresh(), "lines")
-    archive.write_ingested_lines(parsed, root)
-    archive.write_ingested_lines(parsed.limit(0), root)
-    back = spark.read.parquet(root)
-    assert back.count() == parsed.count()
-    bronze = back.filter(F.col("side") == "bronze")
+    lines, root = read_feed_text(spark, sf0001), _fresh()
+    archive.ingest_lines(lines, root, "a")
+    archive.ingest_lines(lines.limit(0), root, "b")
+    bronze, quarantine = archive.read_bronze(spark, root), archive.read_quarantine(spark, root, "a")
+    assert bronze.count() + quarantine.count() == lines.count()
     assert bronze.filter((F.col("validation_status") != "valid") | ~F.col("parse_ok")).count() == 0
-    quarantine = back.filter(F.col("side") == "quarantine")
     assert quarantine.filter(F.col("source_file").isNull() | F.col("line_no").isNull()).count() == 0
     assert quarantine.filter((F.col("validation_status") == "valid") & F.col("parse_ok")).count() == 0
 
