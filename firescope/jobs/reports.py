@@ -15,6 +15,7 @@ from firescope.functions.rules import acq_time_number
 from firescope.jobs.sql import INTENSITY, SCORE, VALID_ROWS, rnd, tagged_rows
 from firescope.operators.dedup import first_delivery
 from firescope.plans import layers, reports
+from firescope.plans.burned_area import burned_area
 from firescope.session import table_dir
 from firescope.sources.tables import read_detections, read_zones
 from firescope.sources.versions import replace_table
@@ -73,6 +74,11 @@ def daily_distinct_locations(spark: SparkSession, tables_dir: str, run_ts: datet
 
 # ---------------------------------------------------------------- province measures
 
+def province_burned_area(spark: SparkSession, tables_dir: str, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ground that each province's fires covered, every spot once, next to the area the risk report gives."""
+    return burned_area(_tagged_valid(spark, tables_dir, cfg))
+
+
 def regional_risk_plan(spark: SparkSession, tables_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                        cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
     """Provinces ranked by weighted intensity, each with a proposed drone station;

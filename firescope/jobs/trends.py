@@ -29,6 +29,11 @@ def province_daily_anomalies(spark: SparkSession, tables_dir: str, cfg: FireConf
     return trends.daily_anomalies(_tagged(spark, tables_dir, cfg))
 
 
+def daily_report_revisions(spark: SparkSession, tables_dir: str, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How each day's and province's reported figures changed with every date on which rows of it arrived."""
+    return trends.report_revisions(_tagged(spark, tables_dir, cfg))
+
+
 def weekly_region_rollup(spark: SparkSession, tables_dir: str, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:
     """Weekly counts and power by province, by region and overall."""
     return trends.weekly_rollup(_tagged(spark, tables_dir, cfg, region=True))
@@ -57,6 +62,13 @@ def top_detections_per_province(spark: SparkSession, tables_dir: str, k: int = 3
 
 # ---------------------------------------------------------------- expected-result SQL
 
+DAILY_REPORT_REVISIONS_SQL = f"""
+WITH {tagged_rows(VALID_ROWS)},
+d AS (SELECT acq_date, province, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS known_on, count(*) AS n, sum(CAST(frp AS DECIMAL(38,10))) AS s
+      FROM tagged GROUP BY ALL)
+SELECT acq_date, province, known_on, row_number() OVER w AS revision, (sum(n) OVER w)::BIGINT AS total_fires, n AS added_fires, {rnd('sum(s) OVER w', 2)} AS total_frp
+FROM d WINDOW w AS (PARTITION BY acq_date, province ORDER BY known_on NULLS FIRST)"""
+
 _DAYS = f"""
 WITH {tagged_rows(VALID_ROWS)},
 d AS (SELECT province, acq_date, count(*) AS detections, sum(CAST(frp AS DECIMAL(38,10))) AS s

@@ -37,15 +37,24 @@ def frp_quantiles(tagged: DataFrame, accuracy: int = 10_000) -> DataFrame:
         "province", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
+COPIES = 10_000
+
+
 def bernoulli_sample(tagged: DataFrame, fraction: float = 0.01, seed: int = 20250101) -> DataFrame:
-    """Each distinct row kept with probability `fraction`, decided by a hash of its values.
+    """Each row kept with probability `fraction`, decided by a hash of its values and its number among equal rows.
 
     Every province is sampled at the same rate, so each is represented in
     proportion to its rows.  The same seed gives the same rows however the
-    input is split into files and tasks; exact copies of a row share its fate.
+    input is split into files and tasks, and copies of a row are drawn each for
+    itself.  Copies are counted first and numbered in runs of `COPIES`, so any
+    number of them may be equal.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *sorted(tagged.columns)), F.lit(1_000_000))
-    return tagged.filter(draw < round(fraction * 1_000_000))
+    counted = tagged.groupBy(*tagged.columns).agg(F.count("*").alias("_n"))
+    runs = counted.withColumn("_run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / COPIES))))
+    first = F.col("_run") * COPIES
+    row = F.xxhash64(F.lit(seed), *sorted(tagged.columns))
+    drawn = F.filter(F.sequence(first + 1, F.least(first + COPIES, "_n")), lambda i: F.pmod(F.xxhash64("_row", i), F.lit(1_000_000)) < round(fraction * 1_000_000))
+    return runs.withColumn("_row", row).withColumn("_copy", F.explode(drawn)).select(*tagged.columns)
 
 
 def log_frp_fit(valid_rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firescope.config import DEFAULT_CONFIG, FireConfig
-from firescope.functions.columns import exact, round_half_up, week_start
+from firescope.functions.columns import exact, round_half_up, utc_date, week_start
 from firescope.functions.rules import risk_priority
 from firescope.session import reused
 
@@ -34,6 +34,20 @@ def running_frp(tagged: DataFrame) -> DataFrame:
     )
 
 
+def report_revisions(tagged: DataFrame) -> DataFrame:
+    """What each (date, province) report said on every UTC date on which rows of it arrived.
+
+    A revision counts all rows received up to that date, repeated and re-sent
+    ones each time.  Rows without arrival time are taken as known from the start.
+    """
+    arrived = tagged.groupBy("acq_date", "province", utc_date("received_at").alias("known_on")).agg(
+        F.count("*").alias("added_fires"), F.sum(exact("frp")).alias("frp_sum"))
+    by_date = Window.partitionBy("acq_date", "province").orderBy(F.asc_nulls_first("known_on"))
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    return arrived.select("acq_date", "province", "known_on", F.row_number().over(by_date).alias("revision"), F.sum("added_fires").over(so_far).alias("total_fires"),
+                          "added_fires", F.round(F.sum("frp_sum").over(so_far), 2).cast("double").alias("total_frp"))
+
+
 def rolling_7day(tagged: DataFrame, days: int = 7) -> DataFrame:
     """Rows and power over the `days` calendar days ending on each active date."""
     w = Window.partitionBy("province").orderBy("day").rangeBetween(-(days - 1), 0)
