@@ -67,25 +67,30 @@ def word_count(text: str) -> int:
     return len(text.split()) + (0 if text.isascii() else sum(map(len, UNSPACED.findall(text))) // 2)
 
 
+NOWHERE = ("", False, False, 0, False, False)  # outside all elements
+
+
 class _Blocks(HTMLParser):
-    """Collects (text, share of characters in links, in article, numbers of the frames around it) of each block.
+    """Collects (text, share of characters in links, in article, in a frame, innermost wrapper) of each block.
 
-    Frames that may be mere wrappers have numbers from 1, all others have 0.
+    Wrappers are frames that may surround the whole page.  They have numbers
+    from 1, with the next one outside in `outer`; 0 is none.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, float, int, frozenset[int]]] = []
-        self.open: list[tuple[str, bool, frozenset[int], bool]] = []  # name, hidden, frames, article
-        self.wrappers = 0
+        self.blocks: list[tuple[str, float, int, bool, int]] = []
+        self.open: list[tuple[str, bool, bool, int, bool, bool]] = []  # name, hidden, frame, wrapper, article, link
+        self.names: Counter[str] = Counter()  # of the open elements
+        self.outer = [0]
         self.parts: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = WHITE.sub(" ", "".join(self.parts)).strip()
         if text:
-            _, _, frame, article = self.open[-1] if self.open else ("", False, frozenset(), False)
-            self.blocks.append((text, min(1.0, self.linked / len(text)), int(article), frame))
+            _, _, frame, wrapper, article, _ = self.open[-1] if self.open else NOWHERE
+            self.blocks.append((text, min(1.0, self.linked / len(text)), int(article), frame, wrapper))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,31 +99,35 @@ class _Blocks(HTMLParser):
         if tag in BLOCK:
             self.end_block()
             if self.open and tag in CLOSED_BY.get(self.open[-1][0], ()):
-                self.open.pop()
+                self.names[self.open.pop()[0]] -= 1
         if tag in VOID:
             return
-        _, hidden, frames, article = self.open[-1] if self.open else ("", False, frozenset(), False)
+        _, hidden, frame, wrapper, article, link = self.open[-1] if self.open else NOWHERE
         about = dict(attrs)
         role = (about.get("role") or "").lower()
         hidden = hidden or tag in HIDDEN or "hidden" in about or "display:none" in (about.get("style") or "").replace(" ", "").lower()
         if tag == "main":
-            frames = frozenset()
+            frame, wrapper = False, 0
         elif tag == "article":
-            frames &= {0}
+            wrapper = 0
         elif tag not in ("html", "body"):
-            frame, wrapper, header = named_frame(f"{about.get('class') or ''} {about.get('id') or ''}")
-            if frame or (tag in FRAME and tag not in WRAPPERS) or (role in FRAME_ROLES and role not in WRAPPERS) or (not article and (header or tag == "header")):
-                frames |= {0}
-            elif wrapper or tag in WRAPPERS or role in WRAPPERS:
-                self.wrappers += 1
-                frames |= {self.wrappers}
-        self.open.append((tag, hidden, frames, article or tag in ("article", "main")))
+            named, wraps, header = named_frame(f"{about.get('class') or ''} {about.get('id') or ''}")
+            if named or (tag in FRAME and tag not in WRAPPERS) or (role in FRAME_ROLES and role not in WRAPPERS) or (not article and (header or tag == "header")):
+                frame = True
+            elif wraps or tag in WRAPPERS or role in WRAPPERS:
+                self.outer.append(wrapper)
+                wrapper = len(self.outer) - 1
+        self.open.append((tag, hidden, frame, wrapper, article or tag in ("article", "main"), link or tag == "a"))
+        self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK:
             self.end_block()
+        if not self.names[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                self.names.subtract(o[0] for o in self.open[i:])
                 del self.open[i:]
                 break
             if self.open[i][0] in BLOCK and tag not in BLOCK:
@@ -128,9 +137,16 @@ class _Blocks(HTMLParser):
         if self.open and self.open[-1][1]:
             return
         self.parts.append(data)
-        if any(o[0] == "a" for o in self.open):
+        if self.open and self.open[-1][-1]:
             self.linked += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Unknown marked sections, which the library takes for an error, end at the next >."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
 
 def text_blocks(html: str) -> list[tuple[str, float, int, int]]:
     """(text, link share, in article, in frame) of each text block of a page, in order.
@@ -141,13 +157,16 @@ def text_blocks(html: str) -> list[tuple[str, float, int, int]]:
     page.feed(html)
     page.close()
     page.end_block()
-    held: Counter[int] = Counter()
-    if page.wrappers:
-        for text, linked, _, frames in page.blocks:
-            if 0 not in frames:
-                held.update(dict.fromkeys((-1, *frames), round(word_count(text) * (1 - linked))))
-    around = {f for f, words in held.items() if 2 * words > held[-1]}
-    return [(text, linked, article, int(bool(frames - around))) for text, linked, article, frames in page.blocks]
+    words = [0] * len(page.outer)
+    if len(words) > 1:
+        for text, linked, _, frame, wrapper in page.blocks:
+            if not frame:
+                words[wrapper] += round(word_count(text) * (1 - linked))
+    everything = sum(words)
+    for wrapper in range(len(words) - 1, 0, -1):  # those inside come later
+        if page.outer[wrapper]:
+            words[page.outer[wrapper]] += words[wrapper]
+    return [(text, linked, article, int(frame or (wrapper > 0 and 2 * words[wrapper] <= everything))) for text, linked, article, frame, wrapper in page.blocks]
 
 
 def features(blocks: Sequence[tuple[str, float, int, int]]) -> list[tuple[float, ...]]:

@@ -3,6 +3,7 @@
 import hashlib
 import io
 import os
+import time
 
 import numpy as np
 import pytest
@@ -51,6 +52,20 @@ def test_main_text_without_article_elements(kind):
     assert [g for g in got if g != "Read this too."] == [b.strip() for b in blocks]
 
 
+@pytest.mark.parametrize("odd", ["<![foo[x]]>", "<![foo", "<!x>", "<?x", "&#xffffffff;", "<a" * 50, "</p></a></div>" * 100])
+def test_malformed_pages_still_give_their_text(odd):
+    """Broken markup made up for the test."""
+    page = f"{MENU}<article><p>{LONG}</p>{{}}<p>{LONG}</p></article>"
+    assert main_text(page.format(odd), train_tree(*labelled_blocks())).startswith(LONG.strip())
+
+
+@pytest.mark.parametrize("tag", ["b", "div", "p", "form", "a", 'div class="widget"'])
+def test_many_unclosed_tags_take_seconds(tag):
+    started = time.process_time()
+    main_text(f"<article><p>{LONG}</p></article>" + f"<{tag}>x </i></section>" * 100_000, train_tree(*labelled_blocks()))
+    assert time.process_time() - started < 30
+
+
 @pytest.mark.parametrize("wrapper", ['div class="content no-sidebar"', 'div class="elementor-widget"', 'div class="widget"', 'form id="aspnetForm"'])
 @pytest.mark.parametrize("inner", ["article", "main", "div"])
 def test_wrappers_of_the_whole_page_are_no_frames(wrapper, inner):
