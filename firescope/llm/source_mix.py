@@ -5,7 +5,9 @@ word counts.  Slot i of the schedule takes the golden-ratio point
 frac(i * 0.618...), which falls into one source's stretch of the cumulative
 weights; the k-th slot of a source takes its k-th block, and starts over when
 the source is used up.  Golden-ratio points fill every stretch evenly, so any
-long run of slots already has the target mix.
+long run of slots already has the target mix.  A source stops at its own number
+of blocks, and the few that the points left short of theirs get the rest at the
+end, so every source meets its target to half a block.
 
 All of it is joins, windows and aggregates over narrow columns.  A source may
 hold any share of the rows: its order is built from many hash cells.
@@ -21,6 +23,7 @@ from firescope.session import reused
 GOLDEN = 0.6180339887498949
 WORDS = r"[^\x20\x09-\x0D]+"
 SLOTS = 1 << 20
+LEAST_BLOCKS = 1000  # of a source that has as many words
 GRID = 1024
 HASH_CELLS = 4096
 
@@ -47,27 +50,30 @@ def source_targets(sized: DataFrame, weights: int = 3, most: int = 3) -> DataFra
     return each.select("source", "source_size", F.coalesce(F.least(limit, F.col("weight") * settled), limit).alias("target"))
 
 
-def schedule(targets: DataFrame, slots: int = SLOTS, most: int = 3) -> DataFrame:
+def schedule(targets: DataFrame) -> DataFrame:
     """(source, slot, pass, block): which block of which source each slot takes.
 
-    `targets` also needs `blocks` and `length`, each source's number of blocks and
-    words in a block.  A source gives each block `most` times at the most.
+    `targets` also needs `blocks`, each source's number of blocks.
     """
-    wanted = F.col("target") * F.col("blocks") / F.col("source_size")
+    wanted = F.round(F.col("target") * F.col("blocks") / F.col("source_size"))
     order = Window.orderBy(F.asc_nulls_last("source"))
-    used = targets.filter("source_size > 0").withColumn("wanted", wanted)
+    used = reused(targets.filter("source_size > 0").withColumn("wanted", wanted))
+    slots = int(used.agg(F.sum("wanted")).first()[0] or 0)
     used = (used.withColumn("high", F.sum("wanted").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("low", F.coalesce(F.lag("high").over(order), F.lit(0.0)))
             .withColumn("all", F.max("high").over(Window.partitionBy())))
-    stretches = used.select("source", "blocks", "all", (F.col("low") / F.col("all")).alias("low"), (F.col("high") / F.col("all")).alias("high"))
+    stretches = used.filter("wanted > 0").select("source", "blocks", "wanted", (F.col("low") / F.col("all")).alias("low"), (F.col("high") / F.col("all")).alias("high"))
     stretches = stretches.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * GRID), F.least(F.floor(F.col("high") * GRID), F.lit(GRID - 1)))))
-    points = targets.sparkSession.range(2 * slots).select(F.col("id").alias("slot"), F.expr(f"id * {GOLDEN}D % 1").alias("point"))
+    points = targets.sparkSession.range(slots + slots // 100).select(F.col("id").alias("slot"), F.expr(f"id * {GOLDEN}D % 1").alias("point"))
     points = points.withColumn("cell", F.floor(F.col("point") * GRID))
     turn = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
-    return (points.join(stretches, "cell").filter("point >= low and point < high and slot < round(all)")
-            .withColumn("turn", turn.cast("long"))
-            .select("source", "slot", F.expr("turn div blocks").alias("pass"), (F.col("turn") % F.col("blocks")).alias("block"))
-            .filter(F.col("pass") < most))
+    dealt = points.join(stretches, "cell").filter("point >= low and point < high").withColumn("turn", turn.cast("long")).filter("turn < wanted")
+    given = dealt.groupBy(F.col("source").alias("s")).agg(F.count("*").alias("given"))
+    short = used.join(given, F.col("source").eqNullSafe(F.col("s")), "left").withColumn("given", F.coalesce("given", F.lit(0))).filter("given < wanted")
+    late = short.withColumn("turn", F.explode(F.sequence("given", F.col("wanted").cast("long") - 1)))
+    late = late.withColumn("slot", F.row_number().over(Window.orderBy("turn", "source")) + F.lit(slots + slots // 100))
+    return (dealt.select("source", "slot", "turn", "blocks").union(late.select("source", "slot", "turn", "blocks"))
+            .select("source", "slot", F.expr("turn div blocks").alias("pass"), (F.col("turn") % F.col("blocks")).alias("block")))
 
 
 def mix_sources(docs: DataFrame, seed: int = 11, weights: int = 3, most: int = 3, slots: int = SLOTS) -> DataFrame:
@@ -83,8 +89,8 @@ def mix_sources(docs: DataFrame, seed: int = 11, weights: int = 3, most: int = 3
                         F.xxhash64(F.lit(seed), "doc_id", "text").alias("mark"))
     sized = reused(sized.withColumn("cell", F.pmod("mark", F.lit(HASH_CELLS))))  # three steps read it; the texts are read once
     targets = source_targets(sized, weights, most)
-    block = F.ceil(F.sum("source_size").over(Window.partitionBy()) / F.lit(slots))
-    length = F.ceil(F.col("source_size") / F.greatest(F.lit(1), F.round(F.col("source_size") / block)))
+    block = F.greatest(F.lit(1), F.ceil(F.sum("source_size").over(Window.partitionBy()) / F.lit(slots)))
+    length = F.ceil(F.col("source_size") / F.greatest(F.lit(LEAST_BLOCKS), F.round(F.col("source_size") / block)))
     targets = (targets.withColumn("length", F.greatest(F.lit(1), length).cast("long"))
                .withColumn("blocks", F.ceil(F.col("source_size") / F.col("length"))))
     ordered = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -98,7 +104,7 @@ def mix_sources(docs: DataFrame, seed: int = 11, weights: int = 3, most: int = 3
     placed = placed.join(each, F.col("source").eqNullSafe(F.col("s"))).drop("s")
     last = F.expr("(start + greatest(size, 1) - 1) div length")
     parts = placed.withColumn("block", F.explode(F.sequence(F.expr("start div length"), last)))
-    plan = schedule(targets, slots, most).withColumnsRenamed({"source": "s", "block": "b"})
+    plan = schedule(targets).withColumnsRenamed({"source": "s", "block": "b"})
     taken = parts.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")) & (F.col("size") > 0), "left")
     first = F.greatest(F.col("start"), F.col("block") * F.col("length"))
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("length"))

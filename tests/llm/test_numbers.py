@@ -73,6 +73,22 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_sources_of_any_size_meet_their_targets(spark):
+    """Sixty small sources beside one that fills nearly all slots, which then hold several words each."""
+    rows = [(i, "w " * 100, f"s{i:02}") for i in range(60)] + [(100 + i, "w " * 3000, "z") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix_sources(docs, slots=2000).groupBy("source_size", "doc_id", "target").agg(F.sum("words").alias("taken")).collect()
+    assert all(r.taken == r.target == 300 for r in got if r.doc_id < 60)
+    big = [r for r in got if r.doc_id >= 100]
+    assert abs(sum(r.taken for r in big) - big[0].target) <= 200 and all(r.taken <= 9000 for r in big)
+
+
+def test_mix_of_texts_without_words(spark):
+    docs = spark.createDataFrame([(1, None, "a"), (2, "", None), (3, " ", "a")], "doc_id long, text string, source string")
+    assert sorted((r.doc_id, r["size"], r.words, r.target) for r in mix_sources(docs).collect()) == [(1, 0, 0, 0.0), (2, 0, 0, 0.0), (3, 0, 0, 0.0)]
+    assert mixed_documents(docs).count() == 0
+
+
 def test_top_scores_equal_brute_force(spark):
     chance = random.Random(4)
     rows = [(i, [chance.uniform(-1, 1) for _ in range(6)]) for i in range(60)]
