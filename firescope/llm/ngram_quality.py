@@ -30,7 +30,8 @@ from firescope.llm.warc import file_system
 from firescope.session import new_run_dir, reused
 
 ORDER = 5
-GROUP_BYTES = 1 << 24
+GROUP_BYTES = 1 << 22
+TRUSTED_BITS = 1 << 27  # 16 MB
 BATCH_GRAMS = 1 << 20
 HELD_OUT = 5
 
@@ -182,6 +183,20 @@ def score_documents(docs: DataFrame, model: str, order: int = ORDER) -> DataFram
     return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text").mapInArrow(score, f"doc_id {kind}, lang string, perplexity double")
 
 
+def _likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """`docs` without most rows whose doc_id is not in `ids`, so that a join on it moves few texts.
+
+    The ids mark bits of a bitmap of fixed size, which goes to every executor;
+    with very many ids it only lets more rows through.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(TRUSTED_BITS))
+    marks = ids.groupBy(F.bitmap_bucket_number(bit).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_marks"))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(marks), "_bucket")
+            .filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*docs.columns))
+
+
 def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, order: int = ORDER) -> DataFrame:
     """(doc_id, lang, perplexity, threshold, kept) of every document.
 
@@ -193,18 +208,21 @@ def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float =
     Those in a language without trusted documents have no threshold and are
     kept, as nothing speaks against them.
     """
-    good = docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("lang", F.coalesce("lang", F.lit("")))
+    named = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
+    trusted = trusted.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct()
+    filled = named.select("doc_id", "lang", (F.col("text") != "").alias("filled")).join(trusted, "doc_id", "left_semi").filter("filled")
     mark = F.xxhash64("doc_id")
     apart = F.pmod(mark, F.lit(HELD_OUT)) == 0
-    one_sided = (good.filter("text != ''").groupBy("lang").agg(F.min(mark).alias("moved"), F.max(mark).alias("last"), F.min(apart).alias("all"), F.max(apart).alias("any"))
+    one_sided = (filled.groupBy("lang").agg(F.min(mark).alias("moved"), F.max(mark).alias("last"), F.min(apart).alias("all"), F.max(apart).alias("any"))
                  .filter("moved < last and all = any").select("lang", "moved"))
     one_sided = F.broadcast(reused(one_sided))  # in these languages one text changes sides
     apart = apart != F.coalesce(mark == F.col("moved"), F.lit(False))
+    good = _likely_among(named, trusted).join(trusted, "doc_id", "left_semi")
     model = train_model(good.join(one_sided, "lang", "left").filter(~apart).select("lang", "text"), order)
     path = new_run_dir(docs.sparkSession, "perplexity") + "/scores"
     score_documents(docs, model, order).write.parquet(path)
     scores = docs.sparkSession.read.parquet(path)
-    limits = (scores.join(one_sided, "lang", "left").filter(apart).join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
+    limits = (scores.join(one_sided, "lang", "left").filter(apart).join(trusted, "doc_id", "left_semi")
               .groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")))
     fine = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.col("threshold").isNull())
     return scores.join(F.broadcast(limits), "lang", "left").select("doc_id", "lang", "perplexity", "threshold", fine.alias("kept"))
