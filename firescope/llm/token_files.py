@@ -9,6 +9,7 @@ the attempts that finished, with their order; others are never read.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -30,21 +31,37 @@ from firescope.session import new_run_dir
 KNOWN_WORDS, LONG_WORD, WORDS_AT_ONCE = 500_000, 40, 5_000
 BYTES_AT_ONCE, IDS_AT_ONCE = 1 << 22, 1 << 20
 FILE_IDS = 1 << 27
+LETTERS_FIRST = re.compile(r"([A-Za-z]+)((?!')[!-/:-@\[-`{-~][!-~]*)?")
 MANIFEST = "part int, path string, docs long, ids long"
 
 
 class WordEncoder:
     """Encodes many texts, each different word once.
 
-    It suits tokenizers that drop white space, for which the ids of a text are
-    those of its words one after the other.  Ids of short words are kept for
-    the next texts, up to `KNOWN_WORDS` of them.
+    It suits tokenizers that drop white space and part letters from what
+    follows them, so that the ids of a text are those of its words one after
+    the other, and those of "hill-top," the ids of "hill" and of "-top,".  Letters
+    skip the library's search for such places, which takes most of its time.
+    Ids of short words are kept for the next texts, up to `KNOWN_WORDS` of them.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        parts = {w: found.groups("") if (found := LETTERS_FIRST.fullmatch(w)) else ("", w) for w in words}
+        heads = list({head for head, _ in parts.values() if head and head not in self.known})
+        rests = list({rest for _, rest in parts.values() if rest and rest not in self.known})
+        normal, model = self.tokenizer.normalizer, self.tokenizer.model
+        plain = normal.normalize_str(" ".join(heads)).split(" ") if normal and heads else heads
+        learnt = {h: np.array([t.id for t in model.tokenize(p)], np.uint32).tobytes() for h, p in zip(heads, plain, strict=True)}
+        for rest, found in zip(rests, self.tokenizer.encode_batch_fast(rests, add_special_tokens=False), strict=True):
+            learnt[rest] = np.array(found.ids, np.uint32).tobytes()
+        learnt[""] = b""
+        for word, (head, rest) in parts.items():
+            self.known[word] = (learnt[head] if head in learnt else self.known[head]) + (learnt[rest] if rest in learnt else self.known[rest])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
         words = pc.ascii_split_whitespace(texts)
@@ -52,9 +69,7 @@ class WordEncoder:
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
         for first in range(0, len(new), WORDS_AT_ONCE):  # the library's results take far more memory than their ids
-            part = new[first:first + WORDS_AT_ONCE]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, np.uint32).tobytes()
+            self._learn(new[first:first + WORDS_AT_ONCE])
         pieces = [self.known[w] for w in distinct]
         for word in new:
             if len(word) > LONG_WORD:
@@ -93,17 +108,25 @@ def _spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return zip(cuts, [*cuts[1:], len(sizes)], strict=True)
 
 
-def _binaries(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Runs of ids, cut at `ends`, as a column of bytes: little-endian, four bytes an id."""
-    offsets = pa.py_buffer((np.r_[0, ends] * 4).astype("<i4").tobytes())
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(ids.astype("<u4").tobytes())])
+def _binaries(ids: np.ndarray, ends: np.ndarray, kind: np.dtype = np.dtype("<u4")) -> pa.Array:
+    """Runs of ids, cut at `ends`, as a column of bytes, by default four bytes an id."""
+    offsets = pa.py_buffer((np.r_[0, ends] * kind.itemsize).astype("<i4").tobytes())
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(ids.astype(kind).tobytes())])
+
+
+def _id_type(tokenizer_json: str, end_id: int) -> tuple[int, np.dtype]:
+    """Size of the vocabulary, and whole numbers that hold its ids."""
+    vocabulary = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1)
+    return vocabulary, np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, end_id: int, by_word: bool) -> DataFrame:
-    """`ids` (four bytes an id, little-endian) of each row of `docs` (doc_id, text), `end_id` last.
+    """`ids` (little-endian, two bytes an id if these hold the vocabulary, else four) of each row of `docs` (doc_id, text), `end_id` last.
 
     A null or empty text has the end id only.  Texts are encoded whole.
     """
+    _, kind = _id_type(tokenizer_json, end_id)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json, by_word)
         for batch in batches:
@@ -112,12 +135,12 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, end_id: int, by_word: boo
                 ids, sizes = encoder.encode(texts[a:b])
                 ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[a:b], _binaries(np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1))], ["doc_id", "ids"])
+                    [batch.column("doc_id")[a:b], _binaries(np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1), kind)], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _write(folder: str, vocabulary: int) -> Callable:
+def _write(folder: str, vocabulary: int, kind: np.dtype) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = file_system(folder)
         files.create_dir(root, recursive=True)
@@ -126,7 +149,7 @@ def _write(folder: str, vocabulary: int) -> Callable:
             out = Writer(file, vocabulary)
             for batch in batches:
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
-                    out.add(doc_id, np.frombuffer(ids.as_buffer(), "<u4"))
+                    out.add(doc_id, np.frombuffer(ids.as_buffer(), kind))
             total = out.finish()
         if out.ends:
             yield pa.RecordBatch.from_arrays(
@@ -147,12 +170,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     spark = docs.sparkSession
     encoded = f"{new_run_dir(spark, 'token-ids')}/encoded"
     encode_texts(docs, tokenizer_json, end_id, by_word).write.parquet(encoded)
+    vocabulary, kind = _id_type(tokenizer_json, end_id)
     rows = spark.read.schema("doc_id long, ids binary").parquet(encoded)
     total = rows.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    ordered = rows.repartitionByRange(1 + total // (4 * file_ids), "doc_id", F.xxhash64("ids")).sortWithinPartitions("doc_id", "ids")
-    vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab_size()
+    ordered = rows.repartitionByRange(1 + total // (kind.itemsize * file_ids), "doc_id", F.xxhash64("ids")).sortWithinPartitions("doc_id", "ids")
     manifest = f"{folder}/manifest"
-    ordered.mapInArrow(_write(folder, max(vocabulary, end_id + 1)), MANIFEST).write.parquet(manifest)
+    ordered.mapInArrow(_write(folder, vocabulary, kind), MANIFEST).write.parquet(manifest)
     return spark.read.schema(MANIFEST).parquet(manifest)
 
 
