@@ -31,7 +31,7 @@ from firescope.session import new_run_dir, reused
 
 ORDER = 5
 GROUP_BYTES = 1 << 22
-TRUSTED_BITS = 1 << 27  # 16 MB
+TRUSTED_BITS = 1 << 26  # 8 MB
 BATCH_GRAMS = 1 << 20
 HELD_OUT = 5
 
@@ -210,14 +210,15 @@ def quality_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float =
     """
     named = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
     trusted = trusted.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct()
-    filled = named.select("doc_id", "lang", (F.col("text") != "").alias("filled")).join(trusted, "doc_id", "left_semi").filter("filled")
+    # Plain joins on distinct ids: Spark would move a semi-join ahead of what keeps other texts out of its shuffle.
+    filled = named.select("doc_id", "lang", (F.col("text") != "").alias("filled")).join(trusted, "doc_id").filter("filled")
     mark = F.xxhash64("doc_id")
     apart = F.pmod(mark, F.lit(HELD_OUT)) == 0
     one_sided = (filled.groupBy("lang").agg(F.min(mark).alias("moved"), F.max(mark).alias("last"), F.min(apart).alias("all"), F.max(apart).alias("any"))
                  .filter("moved < last and all = any").select("lang", "moved"))
     one_sided = F.broadcast(reused(one_sided))  # in these languages one text changes sides
     apart = apart != F.coalesce(mark == F.col("moved"), F.lit(False))
-    good = _likely_among(named, trusted).join(trusted, "doc_id", "left_semi")
+    good = _likely_among(named, trusted).join(trusted, "doc_id")
     model = train_model(good.join(one_sided, "lang", "left").filter(~apart).select("lang", "text"), order)
     path = new_run_dir(docs.sparkSession, "perplexity") + "/scores"
     score_documents(docs, model, order).write.parquet(path)
