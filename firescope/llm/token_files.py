@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from firescope.llm.text_arrays import group_starts
 from firescope.llm.warc import file_system
 from firescope.session import new_run_dir
 
-KNOWN_WORDS, LONG_WORD, WORDS_AT_ONCE = 500_000, 40, 5_000
+KNOWN_WORDS, LONG_WORD, WORDS_AT_ONCE = 800_000, 40, 5_000
 BYTES_AT_ONCE, IDS_AT_ONCE = 1 << 22, 1 << 20
 FILE_IDS = 1 << 27
 LETTERS_FIRST = re.compile(r"([A-Za-z]+)((?!')[!-/:-@\[-`{-~][!-~]*)?")
@@ -75,7 +75,7 @@ class WordEncoder:
             if len(word) > LONG_WORD:
                 del self.known[word]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))  # the first ones met are the common ones
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         index = coded.indices.to_numpy()
         taken = sizes[index]
@@ -169,7 +169,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     """
     spark = docs.sparkSession
     encoded = f"{new_run_dir(spark, 'token-ids')}/encoded"
-    encode_texts(docs, tokenizer_json, end_id, by_word).write.parquet(encoded)
+    encode_texts(docs, tokenizer_json, end_id, by_word).write.parquet(encoded, compression="zstd")
     vocabulary, kind = _id_type(tokenizer_json, end_id)
     rows = spark.read.schema("doc_id long, ids binary").parquet(encoded)
     total = rows.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
