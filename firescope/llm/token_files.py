@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
@@ -31,7 +32,8 @@ from firescope.session import new_run_dir
 KNOWN_WORDS, LONG_WORD, WORDS_AT_ONCE = 800_000, 40, 5_000
 BYTES_AT_ONCE, IDS_AT_ONCE = 1 << 22, 1 << 20
 FILE_IDS = 1 << 27
-LETTERS_FIRST = re.compile(r"([A-Za-z]+)((?!')[!-/:-@\[-`{-~][!-~]*)?")
+ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+LETTERS_FIRST = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)((?!')[!-/:-@\[-`{-~][!-~]*)?")
 MANIFEST = "part int, path string, docs long, ids long"
 
 
@@ -48,16 +50,20 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        split = self.tokenizer.pre_tokenizer
+        letters = ACCENTED + ACCENTED[1:-1].upper()
+        self.spelled = str.maketrans({c: split.pre_tokenize_str(c)[0][0] for c in letters} if split else {})  # as the model's pieces write them
 
     def _learn(self, words: list[str]) -> None:
         parts = {w: found.groups("") if (found := LETTERS_FIRST.fullmatch(w)) else ("", w) for w in words}
         heads = list({head for head, _ in parts.values() if head and head not in self.known})
         rests = list({rest for _, rest in parts.values() if rest and rest not in self.known})
         normal, model = self.tokenizer.normalizer, self.tokenizer.model
-        plain = normal.normalize_str(" ".join(heads)).split(" ") if normal and heads else heads
-        learnt = {h: np.array([t.id for t in model.tokenize(p)], np.uint32).tobytes() for h, p in zip(heads, plain, strict=True)}
+        plain = " ".join(heads)
+        plain = (normal.normalize_str(plain) if normal else plain).translate(self.spelled).split(" ") if heads else []
+        learnt = {h: array("I", [t.id for t in model.tokenize(p)]).tobytes() for h, p in zip(heads, plain, strict=True)}
         for rest, found in zip(rests, self.tokenizer.encode_batch_fast(rests, add_special_tokens=False), strict=True):
-            learnt[rest] = np.array(found.ids, np.uint32).tobytes()
+            learnt[rest] = array("I", found.ids).tobytes()
         learnt[""] = b""
         for word, (head, rest) in parts.items():
             self.known[word] = (learnt[head] if head in learnt else self.known[head]) + (learnt[rest] if rest in learnt else self.known[rest])
@@ -66,7 +72,7 @@ class WordEncoder:
         """All ids in a row, and the number of ids of each text."""
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self.known]
         for first in range(0, len(new), WORDS_AT_ONCE):  # the library's results take far more memory than their ids
             self._learn(new[first:first + WORDS_AT_ONCE])

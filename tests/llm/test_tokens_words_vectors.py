@@ -49,7 +49,8 @@ def test_any_document_of_a_file_is_read_alone():
 
 
 # Texts made up for the test: null, empty, only white space, special tokens, accents, other scripts, long words.
-TEXTS = [None, "", " \n\t ", "Don't PANIC, it's 1999!", "a<|endoftext|>b <|EndOfText|>", "été   x y", "山火事の記録 ไฟป่า", "x" * 5000, "wort " * 3000]
+TEXTS = [None, "", " \n\t ", "Don't PANIC, it's 1999!", "a<|endoftext|>b <|EndOfText|>", "été   x y", "山火事の記録 ไฟป่า",
+         "ÀÉÎÕÜ-Þorn, Straße's ÿ ŸÑandú×÷ø", "x" * 5000, "wort " * 3000]
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
