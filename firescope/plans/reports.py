@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firescope.config import DEFAULT_CONFIG, STATUS_VALID, FireConfig
-from firescope.functions.columns import round_half_up
+from firescope.functions.columns import exact, round_half_up
 from firescope.functions.geo import decimal_text, km_to_lat_degrees, km_to_lon_degrees
 from firescope.functions.rules import risk_priority
 from firescope.schema import DAILY_SUMMARY_COLUMNS, RISK_COLUMNS
@@ -32,7 +32,7 @@ def risk_order() -> list[Column]:
 
 
 def _safe_avg(total: Column, n: Column) -> Column:
-    return F.when(n > 0, total / n)
+    return F.when(n > 0, total.cast("double") / n)
 
 
 def daily_summary(enriched_rows: DataFrame, cfg: FireConfig = DEFAULT_CONFIG,
@@ -48,14 +48,14 @@ def daily_summary(enriched_rows: DataFrame, cfg: FireConfig = DEFAULT_CONFIG,
     level = F.col("intensity_level")
     per_id = enriched_rows.groupBy(*DAILY_KEYS, "fire_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("frp").alias("s_frp"), F.count("frp").alias("n_frp"), F.max("frp").alias("m_frp"),
+        F.sum(exact("frp")).alias("s_frp"), F.count("frp").alias("n_frp"), F.max("frp").alias("m_frp"),
         F.count_if(level == lv.high_label).alias("n_high"),
         F.count_if(level == lv.medium_label).alias("n_medium"),
         F.count_if(level == lv.low_label).alias("n_low"),
         F.sum("confidence").alias("s_conf"), F.count("confidence").alias("n_conf"),
         F.sum("data_quality_score").alias("s_score"), F.count("data_quality_score").alias("n_score"),
-        F.sum("brightness").alias("s_bright"), F.count("brightness").alias("n_bright"),
-        F.sum("bright_t31").alias("s_t31"), F.count("bright_t31").alias("n_t31"),
+        F.sum(exact("brightness")).alias("s_bright"), F.count("brightness").alias("n_bright"),
+        F.sum(exact("bright_t31")).alias("s_t31"), F.count("bright_t31").alias("n_t31"),
     )
     g = per_id.groupBy(*DAILY_KEYS).agg(
         F.sum("n").alias("total_fires"),
@@ -79,8 +79,8 @@ def daily_summary(enriched_rows: DataFrame, cfg: FireConfig = DEFAULT_CONFIG,
         F.col("high_intensity_fires").cast("long").alias("high_intensity_fires"),
         F.col("medium_intensity_fires").cast("long").alias("medium_intensity_fires"),
         F.col("low_intensity_fires").cast("long").alias("low_intensity_fires"),
-        round_half_up(_safe_avg(F.col("s_conf").cast("double"), F.col("n_conf")), 1).alias("avg_confidence"),
-        round_half_up(_safe_avg(F.col("s_score").cast("double"), F.col("n_score")), 1).alias("avg_quality_score"),
+        round_half_up(_safe_avg(F.col("s_conf"), F.col("n_conf")), 1).alias("avg_confidence"),
+        round_half_up(_safe_avg(F.col("s_score"), F.col("n_score")), 1).alias("avg_quality_score"),
         round_half_up(_safe_avg(F.col("s_bright"), F.col("n_bright")), 2).alias("avg_brightness"),
         round_half_up(_safe_avg(F.col("s_t31"), F.col("n_t31")), 2).alias("avg_bright_t31"),
     ).select(*DAILY_SUMMARY_COLUMNS)
@@ -97,15 +97,15 @@ def risk_input(tagged: DataFrame, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame
 
 
 def _province_aggregates(rows: DataFrame) -> DataFrame:
-    """Everything the province measures need, in one map-side-combined pass."""
+    """Everything the province measures need, in one map-side-combined pass; sums do not depend on the order of the rows."""
     return rows.groupBy("province").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("frp").alias("s_frp"),
-        F.avg("frp").alias("a_frp"),
+        F.sum(exact("frp")).cast("double").alias("s_frp"),
+        _safe_avg(F.sum(exact("frp")), F.count("frp")).alias("a_frp"),
         F.avg("confidence").alias("a_conf"),
         F.max("frp").alias("m_frp"),
-        F.sum(F.col("latitude") * F.col("frp")).alias("s_lat_frp"),
-        F.sum(F.col("longitude") * F.col("frp")).alias("s_lon_frp"),
+        F.sum(exact(F.col("latitude") * F.col("frp"))).cast("double").alias("s_lat_frp"),
+        F.sum(exact(F.col("longitude") * F.col("frp"))).cast("double").alias("s_lon_frp"),
     )
 
 
@@ -213,7 +213,7 @@ def footprint_area(rows: DataFrame) -> DataFrame:
     """Reported area (one km2 per detection) next to the summed pixel footprint."""
     return rows.groupBy("province").agg(
         F.count(F.lit(1)).cast("long").alias("area_afectada_km2"),
-        F.coalesce(F.sum(F.col("scan") * F.col("track")), F.lit(0.0)).alias("_fp"),
+        F.coalesce(F.sum(exact(F.col("scan") * F.col("track"))), F.lit(0)).alias("_fp"),
     ).select("province", "area_afectada_km2", round_half_up("_fp", 2).alias("footprint_km2"))
 
 

@@ -69,6 +69,18 @@ def test_daily_summary_laws(spark, odd):
     assert d.agg(F.sum("total_fires")).first()[0] == e.count()
 
 
+def test_report_sums_do_not_depend_on_row_order(spark):
+    columns = ("acq_date string, satellite string, province string, region string, fire_id long, intensity_level string, confidence int, "
+               "data_quality_score int, brightness double, bright_t31 double, frp double, latitude double, longitude double, validation_status string")
+    powers = [1e16, 1.0, 1.0]  # as doubles, 1e16 + 1 + 1 is 1e16, but 1 + 1 + 1e16 is more
+    found = set()
+    for order in (powers, powers[::-1]):
+        rows = [("2025-01-01", "Aqua", "P", "R", 1, "high", 90, 3, 300.0, 290.0, frp, -1.0, -1.0, "valid") for frp in order]
+        df = spark.createDataFrame(rows, columns).coalesce(1)
+        found.add((reports.daily_summary(df).first().total_frp, reports.regional_risk(df).first().intensidad_ponderada))
+    assert found == {(1e16 + 2, 1e16 + 2)}
+
+
 def test_centroid_inside_its_points(spark, odd):
     tagged = layers.valid_with_province(read_detections(spark, odd), read_zones(spark, odd))
     cen = reports.weighted_centroids(tagged)
