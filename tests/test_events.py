@@ -17,6 +17,7 @@ from firescope.config import NATIONAL_BOX
 from firescope.functions.geo import in_box
 from firescope.jobs import events as jobs
 from firescope.plans import events, layers
+from firescope.plans.bases import place_bases
 from firescope.schema import DETECTION_SCHEMA
 from firescope.sources.tables import read_detections
 
@@ -99,24 +100,46 @@ def test_events_edge_cases(spark):
     assert len(got) == 8
 
 
+def _km(lat, lon, other_lat, other_lon):
+    """Distances of all points (rows) to all others (columns)."""
+    lat, lon, other_lat, other_lon = (np.radians(np.asarray(x, float)) for x in (lat, lon, other_lat, other_lon))
+    a = (np.sin((lat[:, None] - other_lat) / 2) ** 2
+         + np.cos(lat[:, None]) * np.cos(other_lat) * np.sin((lon[:, None] - other_lon) / 2) ** 2)
+    return 2 * 6371.0 * np.arcsin(np.sqrt(np.minimum(1.0, a)))
+
+
+def _assert_covered_and_thin(points, bases):
+    """Every detection has a base of its region in reach, and each base is the only one for some spot."""
+    assert sum(b.detections for b in bases) == len(points)
+    for region in {p[0] for p in points}:
+        own = [b for b in bases if b.region == region]
+        lat, lon = zip(*[p[1:] for p in points if p[0] == region], strict=True)
+        km = _km(lat, lon, [b.base_latitude for b in own], [b.base_longitude for b in own])
+        assert km.min(axis=1).max() <= 25.0 + 1e-3
+        # a spot is up to 0.71 km from its detections and in reach as a whole or not at all
+        surely = km <= 25.0 - 1.5
+        assert not any(surely[:, np.arange(len(own)) != i].any(axis=1).all() for i in range(len(own)))
+
+
 def test_bases_cover_every_detection(spark, sf0001):
     from firescope.sources.tables import read_zones
 
     tagged = layers.valid_with_province(read_detections(spark, sf0001), read_zones(spark, sf0001), region=True)
-    bases = jobs.multi_base_placement(spark, sf0001).collect()
-    pts = tagged.select("region", "latitude", "longitude").collect()
-    assert sum(b.detections for b in bases) == len(pts)
-    by_region = defaultdict(list)
-    for b in bases:
-        by_region[b.region].append((b.base_latitude, b.base_longitude))
-    for region in {p.region for p in pts}:
-        bl = np.radians(np.array(by_region[region]))
-        p = np.radians(np.array([(q.latitude, q.longitude) for q in pts if q.region == region]))
-        dlat = p[:, None, 0] - bl[None, :, 0]
-        dlon = p[:, None, 1] - bl[None, :, 1]
-        a = np.sin(dlat / 2) ** 2 + np.cos(p[:, None, 0]) * np.cos(bl[None, :, 0]) * np.sin(dlon / 2) ** 2
-        nearest = (2 * 6371.0 * np.arcsin(np.sqrt(np.minimum(1.0, a)))).min(axis=1)
-        assert nearest.max() <= 25.0 + 1e-3
+    points = [tuple(p) for p in tagged.select("region", "latitude", "longitude").collect()]
+    _assert_covered_and_thin(points, jobs.multi_base_placement(spark, sf0001).collect())
+
+
+def test_bases_of_dense_and_odd_places(spark):
+    """A dense field, far north, both sides of the 180th meridian, a lone fire, and no rows at all."""
+    chance = np.random.default_rng(3)
+    points = [("a", float(la), float(lo)) for la, lo in zip(chance.uniform(-31, -30, 600), chance.uniform(-61, -60, 600), strict=True)]
+    points += [("b", 89.9, 10.0), ("b", 89.9, -170.0), ("b", 0.0, 180.0), ("b", 0.0, -180.0), ("c", -40.0, -65.0), ("c", -40.0, -65.0)]
+    rows = spark.createDataFrame(points, "region string, latitude double, longitude double")
+    bases = place_bases(rows).collect()
+    _assert_covered_and_thin([p for p in points if p[0] != "b"], [b for b in bases if b.region != "b"])
+    assert sum(b.detections for b in bases if b.region == "b") == 4
+    assert all(b.max_distance_km <= 25 for b in bases)
+    assert place_bases(rows.limit(0)).count() == 0
 
 
 def test_daily_growth_adds_up(spark, sf0001):
