@@ -8,18 +8,22 @@ this value and ranks them, ties by the smaller id.
 
 A task's own k best are all that can matter in either pass, so it reports no
 more than k entries for a query.  Queries go out in blocks of a fixed size.
+Each block's result is written before the next one starts, so the driver never
+holds more than one block, however many queries there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firescope.session import new_run_dir
+
+RESULT = "query_id long, rank int, vec_id long, score long"
 QUERY_BLOCK = 4096
 BINS = 4096
 ROWS_AT_ONCE = 2048
@@ -78,17 +82,26 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     `vectors` has `id` (long) and `vector` (array of long); `is_query` picks
     the queries among them.  Higher scores come first, ties by smaller id.
     With fewer than k candidates all are returned; without queries, nothing.
-    Scores must fit 64 bits.
+    Rows with a query's id are never its candidates.  Of queries with the same
+    id the one with the smallest vector counts; other rows count each by
+    itself.  Scores that may not fit 64 bits raise an error.
     """
     spark = vectors.sparkSession
-    stats = vectors.agg(F.max(F.array_max(F.transform("vector", F.abs))), F.sum(is_query.cast("long"))).first()
-    largest, n_blocks = int(stats[0] or 0), -(-int(stats[1] or 0) // (QUERY_BLOCK // 2))
-    blocks = []
+    size = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.abs(x.cast("double")))
+    largest, longest, n_queries = vectors.agg(
+        F.max(F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))), F.max(F.when(is_query, size)),
+        F.count_if(is_query)).first()
+    if (largest or 0) * (longest or 0) >= 2**62:
+        raise ValueError("the components are too large for scores of 64 bits")
+    if not n_queries:
+        return spark.createDataFrame([], RESULT)
+    folder, n_blocks = new_run_dir(spark, "top-scores"), -(-n_queries // (QUERY_BLOCK // 2))
     for block in range(n_blocks):
-        rows = vectors.filter(is_query & (F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block)).collect()
+        mine = vectors.filter(is_query & (F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block))
+        rows = mine.groupBy("id").agg(F.min("vector").alias("vector")).collect()
         if rows:
-            blocks.append(_block(vectors, rows, largest, k))
-    return reduce(DataFrame.union, blocks) if blocks else spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+            _block(vectors, rows, int(largest or 0), k).write.mode("append").parquet(folder)
+    return spark.read.schema(RESULT).parquet(folder)
 
 
 def _block(vectors: DataFrame, rows: list, largest: int, k: int) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from firescope.llm.repetition import longest_repeats, repetition_rules
@@ -106,6 +107,21 @@ def test_top_scores_equal_brute_force(spark):
     assert top_scores(few, F.col("id") == 9, 7).count() == 0
 
 
+def test_top_scores_in_several_blocks_and_with_repeated_ids(spark, monkeypatch):
+    rows = [(i, [i % 13, -i % 7, 3]) for i in range(90)] + [(0, [0, 0, 3]), (30, [9, 9, 9]), (7, [50, 50, 50]), (7, [50, 50, 50])]
+    expected = []
+    for q in range(0, 90, 3):
+        own = min(v for i, v in rows if i == q)
+        scores = sorted((-sum(a * b for a, b in zip(own, v, strict=True)), i) for i, v in rows if i != q)
+        expected += [(q, n, i, -s) for n, (s, i) in enumerate(scores[:4], 1)]
+    monkeypatch.setattr("firescope.llm.top_scores.QUERY_BLOCK", 16)
+    vectors = spark.createDataFrame(rows, "id long, vector array<long>")
+    assert sorted(map(tuple, top_scores(vectors, F.col("id") % 3 == 0, 4).collect())) == sorted(expected)
+    assert top_scores(vectors.limit(0), F.col("id") % 3 == 0, 4).count() == 0
+    with pytest.raises(ValueError, match="64 bits"):
+        top_scores(vectors.union(spark.createDataFrame([(3, [2**40])], vectors.schema)), F.col("id") == 3)
+
+
 def test_longest_repeats_equal_brute_force():
     chance = random.Random(6)
     for _ in range(30):
