@@ -5,36 +5,37 @@ by at most `reach` degrees and their dates by at most `days` days.  Events are
 the connected groups.  No pair of detections is ever enumerated:
 
 * rows collapse to points (latitude, longitude, date) with their counts,
-  computed once and checkpointed because three steps read them;
+  stored once because two steps read them;
 * points fall in square grid cells whose side is the reach (plus a hair, so
   points exactly `reach` apart still count as linked); all points of one cell
   and date are within reach of each other, so a (cell, date) is one node;
-* nodes are linked only to the nodes of neighbouring cells within `days`:
-  - the same cell on another date is always linked;
-  - a cell beside, above or below is linked when the gap between the
-    facing extremes (max of one, min of the other) is within reach - plain
-    aggregates per node;
-  - a diagonal cell is linked when some point of one has a point of the other
-    within reach in both coordinates.  That is an as-of lookup: sort the
-    other cell's points by one coordinate, keep the running minimum of the
-    other coordinate, and read it at each query position.  One window,
-    partitioned by direction and target node, bounded by one cell's points;
-* components of the node graph come from `connected_components`.
-
-Every step works on nodes and bounded neighbourhoods, so a hot pixel counts as
-one point per date and a dense cluster as one node per cell and date.
+* nodes fall in blocks of `BLOCK` x `BLOCK` cells and as many days.  A block
+  also gets the nodes just beyond its upper edges, so two neighbouring nodes
+  always meet in some block.  Each block finds its own groups;
+* a node that lies in several blocks joins their groups.  Only these nodes, a
+  small share of all, go to `connected_components`.
+
+A hot pixel counts as one point per date and a dense cluster as one node per
+cell and date; a block holds a bounded piece of ground and time.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firescope.functions.columns import exact, round_half_up
 from firescope.operators.components import connected_components
-from firescope.session import reused
+from firescope.session import stored
 
 EPSILON = 1e-9
+BLOCK = 32
+#: A node is one number: its day, then the row and the column of its cell, each counted from a middle value.
+ROW_BITS, COLUMN_BITS = 20, 21
+ROW, DAY = 1 << COLUMN_BITS, 1 << (ROW_BITS + COLUMN_BITS)
+ROW_MIDDLE, COLUMN_MIDDLE = 1 << (ROW_BITS - 1), 1 << (COLUMN_BITS - 1)
 
 
 def points(rows: DataFrame) -> DataFrame:
@@ -44,84 +45,121 @@ def points(rows: DataFrame) -> DataFrame:
         F.avg(F.col("scan") * F.col("track")).alias("footprint"))
 
 
-def _with_cells(pts: DataFrame, cell: float) -> DataFrame:
-    return pts.withColumns({
-        "cy": F.floor(F.col("latitude") / F.lit(cell)),
-        "cx": F.floor(F.col("longitude") / F.lit(cell)),
-        "day": F.unix_date("acq_date"),
-    }).withColumn("node", F.struct("day", "cy", "cx"))
+def _day(node: Column) -> Column:
+    return F.shiftright(node, ROW_BITS + COLUMN_BITS)
 
 
-def _node(day: Column, cy: Column, cx: Column) -> Column:
-    return F.struct(day.alias("day"), cy.alias("cy"), cx.alias("cx"))
+def _row(node: Column) -> Column:
+    return F.shiftright(node, COLUMN_BITS).bitwiseAND(F.lit(2 * ROW_MIDDLE - 1)) - ROW_MIDDLE
 
 
-def _orthogonal_edges(nodes: DataFrame, reach: float, days: int) -> DataFrame:
-    """Edges to the same cell on later dates and to the cells east and north.
+def _column(node: Column) -> Column:
+    return node.bitwiseAND(F.lit(2 * COLUMN_MIDDLE - 1)) - COLUMN_MIDDLE
 
-    Every node lists the keys of those neighbours (a fixed, small set) and one
-    equi-join on the key finds the nodes that exist there.
-    """
-    offsets = [(dd, dy, dx) for dd in range(-days, days + 1) for dy, dx in ((0, 0), (0, 1), (1, 0))
-               if not (dy == 0 and dx == 0 and dd <= 0)]
-    wanted = nodes.select(
-        F.col("node").alias("src"), "lat_max", "lon_max",
-        F.explode(F.array(*[F.struct(F.lit(dd).alias("dd"), F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                            for dd, dy, dx in offsets])).alias("o"),
-        "day", "cy", "cx",
-    ).select("src", "lat_max", "lon_max", F.col("o.dy").alias("dy"), F.col("o.dx").alias("dx"),
-             (F.col("day") + F.col("o.dd")).alias("day"), (F.col("cy") + F.col("o.dy")).alias("cy"),
-             (F.col("cx") + F.col("o.dx")).alias("cx"))
-    present = nodes.select(F.col("node").alias("dst"), "day", "cy", "cx", "lat_min", "lon_min")
-    r = F.lit(reach + EPSILON)
-    linked = ((F.col("dy") == 0) & (F.col("dx") == 0)) \
-        | ((F.col("dx") == 1) & (F.col("lon_min") - F.col("lon_max") <= r)) \
-        | ((F.col("dy") == 1) & (F.col("lat_min") - F.col("lat_max") <= r))
-    return wanted.join(present, ["day", "cy", "cx"]).filter(linked).select("src", "dst")
-
-
-def _diagonal_edges(pts: DataFrame, reach: float, days: int) -> DataFrame:
-    """Edges to the cells north-east and north-west, by an as-of staircase lookup.
-
-    For a target cell B north of the query cell A, and x the longitude (or its
-    negation for north-west), a point a of A reaches B when some b of B has
-    b.x <= a.x + reach and b.lat <= a.lat + reach: the running minimum of
-    b.lat over B's points ordered by x, read at a.x + reach.  Both directions
-    share one window, partitioned by (direction, target cell, date).
+
+def _with_node(pts: DataFrame, cell: float) -> DataFrame:
+    if 180 / cell >= COLUMN_MIDDLE:
+        raise ValueError("the reach is too small for the numbers of its cells")
+    row, column = (F.floor(F.col(c) / F.lit(cell)) for c in ("latitude", "longitude"))
+    return pts.withColumn("node", F.unix_date("acq_date").cast("long") * DAY + (row + ROW_MIDDLE) * ROW + column + COLUMN_MIDDLE)
+
+
+def _lowest(low: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The groups `low` (each item's smallest member) after items `a` and `b` are linked."""
+    while True:
+        one, other = low[a], low[b]
+        apart = one != other
+        if not apart.any():
+            return low
+        a, b, one, other = a[apart], b[apart], one[apart], other[apart]
+        np.minimum.at(low, np.maximum(one, other), np.minimum(one, other))
+        while (low[low] != low).any():
+            low = low[low]
+
+
+def _members(pairs: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points of the node of every pair: (number of the pair, place of the point)."""
+    n = size[pairs]
+    pair = np.repeat(np.arange(len(pairs)), n)
+    return pair, np.arange(n.sum()) - np.repeat(n.cumsum() - n, n) + first[pairs][pair]
+
+
+def _within_reach(x: np.ndarray, y: np.ndarray, first: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, r: float) -> np.ndarray:
+    """Whether some point of node `a` has a point of node `b` with smaller x + r and y + r, for each pair.
+
+    The points of a pair are sorted by x, and the least y of `b` so far is read at each point of `a`.
     """
-    r = F.lit(reach + EPSILON)
-    directions = F.explode(F.array(*[F.struct(F.lit(sign).alias("sign"), F.lit(dx).alias("dx"))
-                                     for sign, dx in ((1.0, 1), (-1.0, -1))])).alias("dir")
-    pts_dir = pts.select("node", "day", "cy", "cx", "latitude", "longitude", directions) \
-        .select("*", F.col("dir.sign").alias("sign"), F.col("dir.dx").alias("dx")).drop("dir")
-    b = pts_dir.select(
-        "node", "sign", F.col("day").alias("k_day"), F.col("cy").alias("k_cy"), F.col("cx").alias("k_cx"),
-        (F.col("sign") * F.col("longitude")).alias("x"), F.col("latitude").alias("y"),
-        F.lit(0).alias("kind"), F.lit(None).cast("double").alias("yq"))
-    q = pts_dir.select(
-        "node", "sign", F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("dd"),
-        "day", "cy", "cx", "dx", "latitude", "longitude",
-    ).select(
-        "node", "sign", (F.col("day") + F.col("dd")).alias("k_day"), (F.col("cy") + 1).alias("k_cy"),
-        (F.col("cx") + F.col("dx")).alias("k_cx"), (F.col("sign") * F.col("longitude") + r).alias("x"),
-        F.lit(None).cast("double").alias("y"), F.lit(1).alias("kind"), (F.col("latitude") + r).alias("yq"))
-    w = Window.partitionBy("sign", "k_day", "k_cy", "k_cx").orderBy("x", "kind") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    scanned = b.unionByName(q).withColumn("run_min", F.min("y").over(w))
-    hits = scanned.filter((F.col("kind") == 1) & (F.col("run_min") <= F.col("yq")))
-    return hits.select(F.col("node").alias("src"),
-                       _node(F.col("k_day"), F.col("k_cy"), F.col("k_cx")).alias("dst")).distinct()
+    of_a, at_a = _members(a, first, size)
+    of_b, at_b = _members(b, first, size)
+    heights = np.append(np.unique(y[at_b]), np.inf)
+    pair = np.r_[of_b, of_a]
+    asks = np.repeat([False, True], [len(of_b), len(of_a)])
+    height = np.r_[np.searchsorted(heights, y[at_b]), np.full(len(of_a), len(heights) - 1)]
+    order = np.lexsort((asks, np.r_[x[at_b], x[at_a] + r], pair))
+    shift = pair[order] * len(heights)  # later pairs start below all earlier ones
+    least = heights[np.minimum.accumulate(height[order] - shift) + shift]
+    found = asks[order] & (least <= np.r_[np.full(len(of_b), -np.inf), y[at_a] + r][order])
+    return np.bincount(pair[order][found], minlength=len(a)) > 0
+
+
+def _block_groups(reach: float, days: int):
+    """Groups of the nodes of one block from its points: (node, the smallest node of its group)."""
+    r = reach + EPSILON
+
+    def groups(block: pa.Table) -> pa.Table:
+        node = block["node"].to_numpy()
+        order = np.argsort(node)
+        lat, lon = block["latitude"].to_numpy()[order], block["longitude"].to_numpy()[order]
+        nodes, first, size = np.unique(node[order], return_index=True, return_counts=True)
+        south, north, west, east = (f.reduceat(v, first) for v in (lat, lon) for f in (np.minimum, np.maximum))
+
+        def neighbours(step: int) -> tuple[np.ndarray, np.ndarray]:
+            at = np.minimum(np.searchsorted(nodes, nodes + step), len(nodes) - 1)
+            a = np.flatnonzero(nodes[at] == nodes + step)
+            return a, at[a]
+
+        links = [neighbours(d * DAY) for d in range(1, days + 1)]
+        for d in range(-days, days + 1):
+            for step, low, high in ((ROW, south, north), (1, west, east)):
+                a, b = neighbours(d * DAY + step)
+                near = low[b] - high[a] <= r
+                links.append((a[near], b[near]))
+        low = _lowest(np.arange(len(nodes)), *(np.concatenate(side) for side in zip(*links, strict=True)))
+        for d in range(-days, days + 1):  # cells that touch at a corner, unless they are linked by now
+            for step, x, least, most in ((ROW + 1, lon, west, east), (ROW - 1, -lon, -east, -west)):
+                a, b = neighbours(d * DAY + step)
+                open_ = (low[a] != low[b]) & (south[b] <= north[a] + r) & (least[b] <= most[a] + r)
+                a, b = a[open_], b[open_]
+                if len(a):
+                    near = _within_reach(x, lat, first, size, a, b, r)
+                    low = _lowest(low, a[near], b[near])
+        return pa.table({"node": nodes, "low": nodes[low]})
+
+    return groups
+
+
+def _node_groups(pts: DataFrame, reach: float, days: int) -> DataFrame:
+    """Every node of `pts` with the smallest node of its event: (node, label)."""
+    span = max(BLOCK, days)
+    node = F.col("node")
+
+    def blocks(c: Column, size: int, edge: int) -> Column:
+        return F.array_distinct(F.array(F.floor(c / size), F.floor((c - edge) / size)))
+
+    placed = pts.select("latitude", "longitude", "node", F.explode(blocks(_day(node), span, days)).alias("block_day")) \
+        .select("*", F.explode(blocks(_row(node), BLOCK, 1)).alias("block_row")) \
+        .select("*", F.explode(blocks(_column(node), BLOCK, 1)).alias("block_column"))
+    groups = stored(placed.groupBy("block_day", "block_row", "block_column").applyInArrow(_block_groups(reach, days), "node long, low long"))
+    in_several = (F.pmod(_day(node), F.lit(span)) < days) | (F.pmod(_row(node), F.lit(BLOCK)) == 0) | (F.pmod(_column(node), F.lit(BLOCK)) == 0)
+    shared = groups.filter(in_several).select(node.alias("src"), F.col("low").alias("dst"))
+    joined = connected_components(shared.select(F.col("dst").alias("low")), shared, "low")
+    return groups.join(joined, "low", "left").groupBy("node").agg(F.min(F.coalesce("label", "low")).alias("label"))
 
 
 def event_labels(rows: DataFrame, reach: float = 0.02, days: int = 1) -> DataFrame:
-    """Points of `rows` with the event label of their component."""
-    pts = reused(_with_cells(points(rows), reach + EPSILON))
-    nodes = pts.groupBy("node", "day", "cy", "cx").agg(
-        F.min("latitude").alias("lat_min"), F.max("latitude").alias("lat_max"),
-        F.min("longitude").alias("lon_min"), F.max("longitude").alias("lon_max"))
-    edges = _orthogonal_edges(nodes, reach, days).unionByName(_diagonal_edges(pts, reach, days))
-    labels = connected_components(nodes.select("node"), edges)
-    return pts.join(labels, "node")
+    """Points of `rows` with the event label of their component, its smallest node."""
+    pts = stored(_with_node(points(rows), reach + EPSILON))
+    return pts.join(_node_groups(pts, reach, days), "node")
 
 
 def event_summary(labelled: DataFrame) -> DataFrame:
@@ -155,9 +193,9 @@ def event_daily_growth(labelled: DataFrame) -> DataFrame:
         F.sum("n").alias("detections"), F.sum("frp_sum").alias("daily_frp"))
     w = Window.partitionBy("label").orderBy("acq_date").rowsBetween(Window.unboundedPreceding, 0)
     j = daily.join(new_px, ["label", "acq_date"], "left").fillna({"new_pixels": 0, "new_area": 0.0})
-    lab = F.col("label")
-    event_id = (lab["day"].cast("long") * F.lit(10_000_000_000)
-                + (lab["cy"] + F.lit(50_000)) * F.lit(100_000) + (lab["cx"] + F.lit(50_000)))
+    label = F.col("label")
+    event_id = (_day(label) * F.lit(10_000_000_000)
+                + (_row(label) + F.lit(50_000)) * F.lit(100_000) + (_column(label) + F.lit(50_000)))
     return j.select(
         event_id.alias("event_id"), "acq_date",
         F.col("detections").cast("long"),

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import numpy as np
 
 from firescope.config import NATIONAL_BOX
 from firescope.functions.geo import in_box
 from firescope.jobs import events as jobs
+from firescope.operators.components import connected_components
 from firescope.plans import events, layers
 from firescope.plans.bases import place_bases
 from firescope.schema import DETECTION_SCHEMA
@@ -100,6 +101,32 @@ def test_events_edge_cases(spark):
     assert len(got) == 8
 
 
+def test_events_across_blocks_of_ground_and_time(spark):
+    """Made-up scattered points, just dense enough for long chains, on both sides of the blocks' edges."""
+    chance = np.random.default_rng(5)
+    pts = [(round(float(a), 4), round(float(b), 4), date(2025, 1, 1) + timedelta(int(d))) for a, b, d in
+           zip(chance.uniform(-30.9, -30, 9000), chance.uniform(-60.9, -60, 9000), chance.integers(0, 40, 9000), strict=True)]
+    df = spark.createDataFrame([_det(a, b, d) for a, b, d in pts], DETECTION_SCHEMA)
+    got = events.event_summary(events.event_labels(df)).collect()
+    assert _have(got) == brute_force_events([(a, b, d, 10.0) for a, b, d in pts])
+    assert len(got) > 100
+
+
+def test_few_links_of_a_large_fire_leave_their_block(spark, monkeypatch):
+    """Only nodes on the edges of blocks go through the rounds that join groups."""
+    handed = []
+
+    def counted(nodes, edges, *more):
+        handed.append(edges.count())
+        return connected_components(nodes, edges, *more)
+
+    monkeypatch.setattr(events, "connected_components", counted)
+    pts = [(-30 + i * 0.02, -60 + j * 0.02, date(2025, 1, d)) for i in range(40) for j in range(40) for d in (1, 2, 3)]
+    df = spark.createDataFrame([_det(a, b, d) for a, b, d in pts], DETECTION_SCHEMA)
+    assert events.event_labels(df).select("label").distinct().count() == 1
+    assert sum(handed) < len(pts) / 4
+
+
 def _km(lat, lon, other_lat, other_lon):
     """Distances of all points (rows) to all others (columns)."""
     lat, lon, other_lat, other_lon = (np.radians(np.asarray(x, float)) for x in (lat, lon, other_lat, other_lon))
