@@ -178,3 +178,14 @@ def test_daily_growth_adds_up(spark, sf0001):
         assert r.cumulative_pixels >= last.get(r.event_id, 0)
         last[r.event_id] = r.cumulative_pixels
     assert sorted(last.values()) == sorted(r.pixels for r in clusters)
+
+
+def test_growth_names_an_event_by_its_first_day_and_cell(spark):
+    """The number holds the day and the cell of the event's smallest node, also when its points lie in two blocks."""
+    pts = [(-30.0, -60.0, date(2025, 1, d)) for d in range(1, 32)] + [(-30.01, -60.0, date(2025, 1, 1))]
+    df = spark.createDataFrame([_det(a, b, d) for a, b, d in pts], DETECTION_SCHEMA)
+    rows = events.event_daily_growth(events.event_labels(df)).collect()
+    day = (date(2025, 1, 1) - date(1970, 1, 1)).days
+    row, column = min(math.floor(la / REACH) for la, _, _ in pts), math.floor(-60.0 / REACH)
+    assert {r.event_id for r in rows} == {day * 10**10 + (row + 50_000) * 10**5 + column + 50_000}
+    assert max(r.cumulative_pixels for r in rows) == 2
