@@ -23,6 +23,9 @@ from firescope.functions.parsing import MISSING_TOKENS
 #: Stands for a quoted empty text while reading, which Spark would turn into NULL.
 _EMPTY_TEXT = "\ue000"
 
+#: A file whose fields may hold line breaks is read by one task, so exports are cut into files of this many rows.
+ROWS_PER_FILE = 250_000
+
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -37,7 +40,7 @@ _CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a header CSV folder, replacing whatever it held (even with no rows)."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from firescope.jobs import storage
 from firescope.operators.merge import merge_by_key
-from firescope.plans import layers
+from firescope.plans import layers, refresh
 from firescope.schema import BRONZE_SCHEMA, DETECTION_SCHEMA
 from firescope.sources import catalog, csv_files
 from firescope.sources.partitioned import write_date_partitions
-from firescope.sources.tables import read_detections
+from firescope.sources.tables import read_detections, replace_parquet
 
 
 def _fresh() -> str:
@@ -172,3 +172,12 @@ def test_delivered_csv_parses_like_the_archive(spark):
     assert good.received_at is not None
     with pytest.raises(ValueError):
         csv_files.read_delivered_csv(spark, folder, strict=True)
+
+
+def test_csv_export_is_cut_into_files_of_bounded_length(spark, monkeypatch):
+    """A file is read by one task, so one long writing task must not make one long file."""
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    path = os.path.join(_fresh(), "out")
+    csv_files.write_csv(spark.range(25).coalesce(1).selectExpr("id", "'a\nb' as note"), path)
+    assert len(glob.glob(f"{path}/*.csv")) == 3
+    assert sorted(int(r.id) for r in csv_files.read_csv_text(spark, path, ["id", "note"]).collect() if r.note == "a\nb") == list(range(25))
