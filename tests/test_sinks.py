@@ -181,3 +181,16 @@ def test_csv_export_is_cut_into_files_of_bounded_length(spark, monkeypatch):
     csv_files.write_csv(spark.range(25).coalesce(1).selectExpr("id", "'a\nb' as note"), path)
     assert len(glob.glob(f"{path}/*.csv")) == 3
     assert sorted(int(r.id) for r in csv_files.read_csv_text(spark, path, ["id", "note"]).collect() if r.note == "a\nb") == list(range(25))
+
+
+def test_validation_writes_each_side_without_sorting(spark, sf0001, monkeypatch):
+    """A write into several partitions at once would sort all rows of a task; both sides are replaced also when empty."""
+    asked = []
+    monkeypatch.setattr(refresh, "replace_parquet", lambda df, path, partition_by=None: (asked.append(partition_by), replace_parquet(df, path, partition_by)))
+    root, det = _fresh(), read_detections(spark, sf0001)
+    counts = refresh.write_validated(layers.validated(det), root)
+    assert asked == [None, None]
+    assert counts["extracted"] == det.count() == counts["valid"] + counts["rejected"]
+    assert refresh.read_status(spark, root, "rejected").count() == counts["rejected"] > 0
+    refresh.write_validated(layers.validated(det.filter("frp > 0 and confidence > 30 and latitude is not null and longitude is not null and acq_date is not null")), root)
+    assert refresh.read_status(spark, root, "rejected").filter("frp > 0").count() == 0
