@@ -17,8 +17,12 @@ from firescope.session import checkpoint_root
 
 
 def write_date_partitions(df: DataFrame, path: str, date_col: str = "acq_date") -> None:
-    """Write rows under one folder per date, replacing only the dates present."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write rows under one folder per date, replacing only the dates present.
+
+    Every writing task sorts its rows by date, so the rows are first brought
+    together by date in pieces of even size, which also makes fewer files.
+    """
+    (df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
 
 
