@@ -162,16 +162,27 @@ TOP_DETECTION_ORDER = ["acq_date", "acq_time", "latitude", "longitude", "satelli
                        "source_file", "received_at"]
 
 
+def contenders(tagged: DataFrame, k: int) -> DataFrame:
+    """Rows of `tagged` that may be among the k most powerful of their province, and few others.
+
+    Each province's rows are dealt into 64 parts.  At least k rows reach the k-th
+    largest of the parts' maxima, so weaker rows are out.
+    """
+    part = F.pmod(F.xxhash64("latitude", "longitude", "acq_date", "frp"), F.lit(64)).alias("part")
+    most = tagged.groupBy("province", part).agg(F.max("frp").alias("most"))
+    least = most.groupBy("province").agg(F.get(F.sort_array(F.collect_list("most"), asc=False), F.lit(k - 1)).alias("least"))
+    return tagged.join(F.broadcast(least), "province", "left").filter("least is null or frp >= least").drop("least")
+
+
 def top_detections(tagged: DataFrame, k: int = 3) -> DataFrame:
     """The k most powerful detections of each province.
 
-    The rank filter lets Spark insert a per-partition group limit before the
-    shuffle, so each task sends at most k rows per province.
+    Only rows that may be among them are sorted.
     """
     order = [F.col("frp").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TOP_DETECTION_ORDER]
     w = Window.partitionBy("province").orderBy(*order)
     return (
-        tagged.withColumn("rank", F.row_number().over(w))
+        contenders(tagged, k).withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
         .select("province", F.col("rank").cast("int"), "acq_date", "acq_time", "latitude", "longitude",
                 "satellite", "confidence", "frp")

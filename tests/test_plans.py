@@ -6,8 +6,11 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from firescope.jobs import quality, reports, trends
 from firescope.plans import layers
+from firescope.plans.trends import contenders
 from firescope.sources.tables import read_detections
 
 
@@ -60,3 +63,13 @@ def test_zone_match_is_never_repeated_in_a_filter(spark, sf0001):
     risk = report_plans.regional_risk(silver(bronze(read_detections(spark, sf0001)), read_zones(spark, sf0001)))
     for df in (risk, delivery.zone_coverage_gaps(spark, sf0001), reports.province_metrics(spark, sf0001)):
         assert not [line for line in _plan(df).splitlines() if "Filter" in line and "element_at" in line]
+
+
+def test_top_detections_sort_few_rows_and_keep_ties(spark):
+    """Made-up rows: a large province with ties at the top, and one with fewer rows than asked for."""
+    rows = spark.range(5000).selectExpr("'a' as province", "cast(id as double) as latitude", "-60.0 as longitude", "least(id, 4990) * 1.0D as frp") \
+        .union(spark.range(2).selectExpr("'b'", "cast(id as double)", "-60.0", "1.0D")).withColumn("acq_date", F.lit("2025-01-01").cast("date"))
+    kept = contenders(rows, 3)
+    assert kept.filter("province = 'a'").count() < 1000
+    assert kept.filter("frp = 4990").count() == 10
+    assert kept.filter("province = 'b'").count() == 2
