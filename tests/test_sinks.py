@@ -183,6 +183,15 @@ def test_csv_export_is_cut_into_files_of_bounded_length(spark, monkeypatch):
     assert sorted(int(r.id) for r in csv_files.read_csv_text(spark, path, ["id", "note"]).collect() if r.note == "a\nb") == list(range(25))
 
 
+def test_date_partitions_are_gathered_before_writing(spark):
+    """Rows of a date that are spread over many tasks end up in one file while they are few."""
+    path = os.path.join(_fresh(), "bronze")
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "date_add(date'2025-01-01', cast(id % 4 as int)) as acq_date")
+    write_date_partitions(rows, path)
+    assert len(glob.glob(f"{path}/acq_date=*/*.parquet")) == 4
+    assert spark.read.parquet(path).count() == 400
+
+
 def test_validation_writes_each_side_without_sorting(spark, sf0001, monkeypatch):
     """A write into several partitions at once would sort all rows of a task; both sides are replaced also when empty."""
     asked = []
