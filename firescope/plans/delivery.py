@@ -51,14 +51,12 @@ def redelivered(detections: DataFrame) -> DataFrame:
     """Readings found in two or more files, with copies and first/last arrival.
 
     Readings compare exactly; Spark groups NULL with NULL and NaN with NaN.
-    Files are counted in two passes (per reading and file, then per reading)
-    instead of a distinct aggregate.
+    Few readings repeat within one task, so rows are brought together by
+    reading as they are, which shuffles them once, and then combined.
     """
-    per_file = detections.groupBy(*READING_COLUMNS, "source_file").agg(
-        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-    per_reading = per_file.groupBy(*READING_COLUMNS).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("n").alias("copies"),
-        F.min("first").alias("first_received_at"), F.max("last").alias("last_received_at"))
+    per_reading = detections.repartition(*READING_COLUMNS).groupBy(*READING_COLUMNS).agg(
+        F.size(F.collect_set(F.struct("source_file"))).alias("files"), F.count(F.lit(1)).alias("copies"),
+        F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"))
     return per_reading.filter(F.col("files") >= 2).select(
         *[nan_to_null(c).alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in READING_COLUMNS],
         F.col("files").cast("long"), F.col("copies").cast("long"), "first_received_at", "last_received_at")

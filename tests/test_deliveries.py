@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from firescope.plans import archive, trends
 from firescope.plans.archive import parse_lines
+from firescope.plans.delivery import redelivered
 from firescope.plans.refresh import full_refresh
 from firescope.schema import DETECTION_SCHEMA, READING_COLUMNS
 from firescope.session import new_run_dir
@@ -105,3 +106,10 @@ def test_replay_moves_lines_once(spark, monkeypatch):
     assert held() == after
     archive.ingest_lines(lines, root, "archive")
     assert held() == ([(4, 7.5)], 5)
+
+
+def test_redelivered_counts_files_and_copies(spark):
+    """Made-up rows: one reading three times in two files, with a missing value, and one twice in the same file."""
+    again = [_detection(brightness=None, source_file=f) for f in ("f", "f", "g")]
+    rows = spark.createDataFrame([*again, _detection(frp=61.0), _detection(frp=61.0)], DETECTION_SCHEMA)
+    assert [(r.frp, r.files, r.copies) for r in redelivered(rows).collect()] == [(60.0, 2, 3)]

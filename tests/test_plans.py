@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from firescope.jobs import quality, reports, trends
 from firescope.plans import layers
+from firescope.plans.delivery import redelivered
 from firescope.plans.trends import contenders
 from firescope.sources.tables import read_detections
 
@@ -73,3 +74,7 @@ def test_top_detections_sort_few_rows_and_keep_ties(spark):
     assert kept.filter("province = 'a'").count() < 1000
     assert kept.filter("frp = 4990").count() == 10
     assert kept.filter("province = 'b'").count() == 2
+
+
+def test_redelivered_readings_are_shuffled_once(spark, sf0001):
+    assert _plan(redelivered(read_detections(spark, sf0001))).count("Exchange") == 1
