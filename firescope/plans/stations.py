@@ -13,7 +13,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firescope.config import DEFAULT_CONFIG, FireConfig
@@ -41,18 +41,25 @@ def reached_patches(rows: DataFrame, grid: SiteGrid, reach_km: float) -> DataFra
     """Rows and summed power by the set of sites within reach: (sites, n, frp).
 
     Sites up to one row and three columns from the nearest are tried; that covers 25 km in
-    steps of 0.25 degrees as far south as 60 degrees.
+    steps of 0.25 degrees as far south as 60 degrees.  Distances are only computed to sites
+    in the rows and columns that the circle around the place touches.
     """
-    row, column = (F.round((F.col(c) - low) / grid.step).cast("int") for c, low in (("latitude", grid.south), ("longitude", grid.west)))
-    near = []
-    for dy in (-1, 0, 1):
-        for dx in range(-3, 4):
-            y, x = row + dy, column + dx
-            inside = y.between(0, grid.rows - 1) & x.between(0, grid.columns - 1)
-            km = haversine_km(F.col("latitude"), F.col("longitude"), grid.south + y * grid.step, grid.west + x * grid.step)
-            near.append(F.when(inside & (km <= reach_km), y * grid.columns + x))
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    row, column = (F.round((c - low) / grid.step).cast("int") for c, low in ((latitude, grid.south), (longitude, grid.west)))
+    tall = reach_km / 111  # degrees, a little more than the reach
+    wide = tall / F.cos(F.radians(F.abs(latitude) + tall))
+
+    def lines(nearest: Column, steps: range, count: int, place: Column, low: float, reach: Column | float) -> Column:
+        return F.filter(F.array(*[nearest + s for s in steps]), lambda i: i.between(0, count - 1) & (F.abs(low + i * grid.step - place) <= reach))
+
+    def sites_of(y: Column) -> Column:
+        near = F.filter(lines(column, range(-3, 4), grid.columns, longitude, grid.west, wide),
+                        lambda x: haversine_km(latitude, longitude, grid.south + y * grid.step, grid.west + x * grid.step) <= reach_km)
+        return F.transform(near, lambda x: y * grid.columns + x)
+
+    sites = F.flatten(F.transform(lines(row, range(-1, 2), grid.rows, latitude, grid.south, tall), sites_of))
     places = rows.groupBy("latitude", "longitude").agg(F.count("*").alias("n"), F.sum(exact("frp")).alias("frp"))
-    return places.groupBy(F.array_compact(F.array(*near)).alias("sites")).agg(F.sum("n").alias("n"), F.sum("frp").alias("frp"))
+    return places.groupBy(sites.alias("sites")).agg(F.sum("n").alias("n"), F.sum("frp").alias("frp"))
 
 
 def rollout_plan(valid: DataFrame, stations: int = 20, grid: SiteGrid = SiteGrid(), reach_km: float = 25.0, cfg: FireConfig = DEFAULT_CONFIG) -> DataFrame:

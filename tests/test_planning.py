@@ -15,7 +15,7 @@ from firescope.plans import layers
 from firescope.plans.burned_area import burned_area
 from firescope.plans.estimates import bernoulli_sample
 from firescope.plans.next_day import next_day_risk
-from firescope.plans.stations import rollout_plan
+from firescope.plans.stations import SiteGrid, reached_patches, rollout_plan
 from firescope.sources.tables import read_detections
 
 
@@ -113,3 +113,14 @@ def test_copies_are_sampled_each_for_itself(spark, parts):
     copies = kept.count(0)
     assert 130 <= copies <= 270 and 130 <= len(kept) - copies <= 270
     assert kept == sorted(r.v for r in bernoulli_sample(rows.repartition(3), 0.01, 5).collect())
+
+
+def test_places_know_every_site_within_reach(spark):
+    """Made-up places all over the grid and on its edges, against the distance to every site."""
+    chance, grid = np.random.default_rng(5), SiteGrid()
+    places = [*zip(chance.uniform(-55, -21, 300).tolist(), chance.uniform(-73, -53, 300).tolist(), strict=True),
+              (-55.0, -73.0), (-55.0, -53.0), (-21.0, -73.0), (-21.0, -53.0), (-54.875, -72.875)]
+    rows = spark.createDataFrame([(*p, float(i + 1)) for i, p in enumerate(places)], "latitude double, longitude double, frp double")
+    lat, lon = np.array([grid.place(s) for s in range(grid.rows * grid.columns)]).T
+    want = Counter(tuple(np.flatnonzero(_km(*p, lat, lon) <= 25.0).tolist()) for p in places)
+    assert {tuple(r.sites): r.n for r in reached_patches(rows, grid, 25.0).collect()} == want

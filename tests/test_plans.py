@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from firescope.jobs import quality, reports, trends
 from firescope.plans import layers
 from firescope.plans.delivery import redelivered
+from firescope.plans.stations import SiteGrid, reached_patches
 from firescope.plans.trends import contenders
 from firescope.sources.tables import read_detections
 
 
-def _plan(df) -> str:
-    """The physical plan as `explain()` prints it."""
+def _plan(df, extended: bool = False) -> str:
+    """The physical plan, or all plans, as `explain()` prints them."""
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(extended)
     return out.getvalue()
 
 
@@ -78,3 +79,9 @@ def test_top_detections_sort_few_rows_and_keep_ties(spark):
 
 def test_redelivered_readings_are_shuffled_once(spark, sf0001):
     assert _plan(redelivered(read_detections(spark, sf0001))).count("Exchange") == 1
+
+
+def test_distance_to_sites_is_one_expression(spark, sf0001):
+    """One formula for each site tried made the step slow; all plans together hold fewer than there are sites."""
+    patches = reached_patches(layers.valid_readings(read_detections(spark, sf0001)), SiteGrid(), 25.0)
+    assert _plan(patches, extended=True).lower().count("asin(") < 21
