@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firescope.jobs import archive, events, reports
 from firescope.plans import layers
-from firescope.plans.burned_area import burned_area
+from firescope.plans.burned_area import DENSE, STEPS, _covered_km2, _row_km2, burned_area
 from firescope.plans.estimates import bernoulli_sample
 from firescope.plans.next_day import next_day_risk
 from firescope.plans.stations import SiteGrid, reached_patches, rollout_plan
@@ -67,6 +67,25 @@ def test_burned_area_equals_a_raster(spark):
     assert abs(got.burned_km2 / ((0.0005 * 111.32) ** 2 * (covered * np.cos(np.radians(ys))).sum()) - 1) < 0.01
 
 
+def test_burned_area_of_a_dense_tile():
+    """So many pixels in part of a tile that its fields are looked at one by one."""
+    chance = np.random.default_rng(5)
+    south, west = chance.integers(0, 1200, (2, 900))
+    north, east = south + chance.integers(100, 700, 900), west + chance.integers(100, 900, 900)
+    covered = np.zeros((STEPS, STEPS), bool)
+    for s, n, w, e in zip(south, north, west, east, strict=True):
+        covered[s:n, w:e] = True
+    assert len(south) > DENSE
+    exact = np.diff(_row_km2(-700, np.arange(STEPS + 1))) @ covered.sum(axis=1)
+    assert math.isclose(_covered_km2(-700, south, north, west, east), exact, rel_tol=1e-9)
+
+
+def test_burned_area_cuts_pixels_once(spark, capsys):
+    """Each row is cut into tiles by a single pass, in latitude and in longitude."""
+    burned_area(spark.createDataFrame([("p", -30.0, -60.0, 1.0, 1.0)], "province string, latitude double, longitude double, scan double, track double")).explain()
+    assert capsys.readouterr().out.count("Generate explode") == 2
+
+
 def test_burned_area_on_a_table(spark, sf0001):
     rows = {r.province: r for r in reports.province_burned_area(spark, sf0001).collect()}
     summed = {r.province: r.area_afectada_km2 for r in reports.province_metrics(spark, sf0001).collect()}
