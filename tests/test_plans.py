@@ -9,6 +9,7 @@ import io
 from pyspark.sql import functions as F
 
 from firescope.jobs import quality, reports, trends
+from firescope.operators.dedup import first_delivery
 from firescope.plans import layers
 from firescope.plans.delivery import redelivered
 from firescope.plans.stations import SiteGrid, reached_patches
@@ -85,3 +86,17 @@ def test_distance_to_sites_is_one_expression(spark, sf0001):
     """One formula for each site tried made the step slow; all plans together hold fewer than there are sites."""
     patches = reached_patches(layers.valid_readings(read_detections(spark, sf0001)), SiteGrid(), 25.0)
     assert _plan(patches, extended=True).lower().count("asin(") < 21
+
+
+def test_deliveries_are_sorted_by_a_hash_first(spark, sf0001):
+    """Many detections share a latitude, so sorting by the readings alone compares column after column."""
+    lines = _plan(first_delivery(read_detections(spark, sf0001))).splitlines()
+    sorts = [line for line in lines if " Sort [" in line]
+    assert sorts and all("latitude" not in line.split(" Sort [")[1].split(",")[0] for line in sorts)
+
+
+def test_equal_signed_zeros_are_one_reading(spark, sf0001):
+    """Made-up rows: the same reading on the equator, once with a negative zero."""
+    row = layers.valid_readings(read_detections(spark, sf0001)).limit(1)
+    both = row.withColumn("latitude", F.lit(0.0)).union(row.withColumn("latitude", F.lit(-0.0)))
+    assert first_delivery(both).count() == 1
