@@ -47,9 +47,11 @@ def bernoulli_sample(tagged: DataFrame, fraction: float = 0.01, seed: int = 2025
     proportion to its rows.  The same seed gives the same rows however the
     input is split into files and tasks, and copies of a row are drawn each for
     itself.  Copies are counted first and numbered in runs of `COPIES`, so any
-    number of them may be equal.
+    number of them may be equal.  Few rows repeat within one task, so rows are
+    brought together before they are counted; no task then holds a whole piece
+    of a file in memory.
     """
-    counted = tagged.groupBy(*tagged.columns).agg(F.count("*").alias("_n"))
+    counted = tagged.repartition(*tagged.columns).groupBy(*tagged.columns).agg(F.count("*").alias("_n"))
     runs = counted.withColumn("_run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / COPIES))))
     first = F.col("_run") * COPIES
     row = F.xxhash64(F.lit(seed), *sorted(tagged.columns))

@@ -12,6 +12,7 @@ from firescope.jobs import quality, reports, trends
 from firescope.operators.dedup import first_delivery
 from firescope.plans import layers
 from firescope.plans.delivery import redelivered
+from firescope.plans.estimates import bernoulli_sample
 from firescope.plans.stations import SiteGrid, reached_patches
 from firescope.plans.trends import contenders
 from firescope.sources.tables import read_detections
@@ -100,3 +101,8 @@ def test_equal_signed_zeros_are_one_reading(spark, sf0001):
     row = layers.valid_readings(read_detections(spark, sf0001)).limit(1)
     both = row.withColumn("latitude", F.lit(0.0)).union(row.withColumn("latitude", F.lit(-0.0)))
     assert first_delivery(both).count() == 1
+
+
+def test_sampled_rows_are_counted_after_the_shuffle(spark, sf0001):
+    below = _plan(bernoulli_sample(layers.valid_readings(read_detections(spark, sf0001)))).split("Exchange")
+    assert len(below) == 2 and "Aggregate" not in below[1]
